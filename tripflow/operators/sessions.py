@@ -15,11 +15,12 @@ sessions with the same code.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -28,6 +29,10 @@ from tripflow.functions.timefmt import epoch_micros
 
 _MICROS = 1_000_000
 
+# The fold below runs in executor Python workers; ship this module's code by
+# value so the workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _slice_schema(key_type) -> StructType:
     return StructType(
