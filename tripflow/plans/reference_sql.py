@@ -31,7 +31,12 @@ SELECT * FROM (
   SELECT *, row_number() OVER (
       PARTITION BY vendor_id, pickup_datetime, pickup_location_id
       ORDER BY extracted_at DESC NULLS LAST, total_amount DESC NULLS LAST,
-               dropoff_datetime DESC NULLS LAST, CASE WHEN taxi_type = 'yellow' THEN 0 ELSE 1 END) AS rn
+               dropoff_datetime DESC NULLS LAST, CASE WHEN taxi_type = 'yellow' THEN 0 ELSE 1 END,
+               payment_type DESC NULLS LAST, dropoff_location_id DESC NULLS LAST, fare_amount DESC NULLS LAST,
+               tip_amount DESC NULLS LAST, trip_distance DESC NULLS LAST, passenger_count DESC NULLS LAST,
+               rate_code_id DESC NULLS LAST, extra DESC NULLS LAST, mta_tax DESC NULLS LAST,
+               tolls_amount DESC NULLS LAST, improvement_surcharge DESC NULLS LAST, ehail_fee DESC NULLS LAST,
+               store_and_fwd_flag DESC NULLS LAST) AS rn
   FROM ({CANONICAL_TRIPS_SQL}) c
   WHERE pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2024-07-01 00:00:00'
 ) r

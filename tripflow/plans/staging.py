@@ -42,15 +42,27 @@ STAGED_COLUMNS = [
 
 DAY_PARTITION = "pickup_date"
 
-# Newest load first; then the larger total, the later drop-off, yellow first.
-NEWEST_COPY_ORDER = [
-    F.col("extracted_at").desc_nulls_last(),
-    F.col("total_amount").desc_nulls_last(),
-    F.col("dropoff_datetime").desc_nulls_last(),
-    F.when(F.col("taxi_type") == "yellow", 0).otherwise(1).asc(),
+# Columns that settle the choice between copies equal in everything the
+# rules order by, so reruns always keep the same copy.
+TIE_BREAKERS = [
+    "payment_type", "dropoff_location_id", "fare_amount", "tip_amount", "trip_distance",
+    "passenger_count", "rate_code_id", "extra", "mta_tax", "tolls_amount",
+    "improvement_surcharge", "ehail_fee", "store_and_fwd_flag",
 ]
 
 
+def newest_copy_order() -> list:
+    """Newest load first; then the larger total, the later drop-off, yellow
+    before green; then fixed tie-breakers."""
+    return [
+        F.col("extracted_at").desc_nulls_last(),
+        F.col("total_amount").desc_nulls_last(),
+        F.col("dropoff_datetime").desc_nulls_last(),
+        F.when(F.col("taxi_type") == "yellow", 0).otherwise(1).asc(),
+        *[F.col(c).desc_nulls_last() for c in TIE_BREAKERS],
+    ]
+
+
 def stage(trips: DataFrame, payments: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
           alternative: bool = False) -> DataFrame:
     """Staged rows of ``[start, end)``.
@@ -61,7 +73,7 @@ def stage(trips: DataFrame, payments: DataFrame, start=DEFAULT_START, end=DEFAUL
     boundaries crossed and keeps the total as a double.
     """
     in_range = filter_half_open(trips, "pickup_datetime", start, end)
-    newest = dedup_latest(in_range, TRIP_KEY, NEWEST_COPY_ORDER)
+    newest = dedup_latest(in_range, TRIP_KEY, newest_copy_order())
     usable = newest.where(F.col("vendor_id").isNotNull() & ~F.coalesce(F.col("total_amount") < 0, F.lit(False)))
     if alternative:
         tid = trip_id_skip_nulls(["vendor_id", timestamp_text("pickup_datetime"),

@@ -26,7 +26,8 @@ def with_event_time(df: DataFrame, ts: str = "pickup_datetime", delay: str | Non
     return out.withWatermark(EVENT_TIME, delay) if delay else out
 
 
-def window_bounds(w: Column = F.col("window")) -> list[Column]:
+def window_bounds(w: Column | None = None) -> list[Column]:
+    w = F.col("window") if w is None else w
     return [instant_to_wall(w["start"]).alias("window_start"), instant_to_wall(w["end"]).alias("window_end")]
 
 
