@@ -12,9 +12,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.money import exact_sum_double
+from tripflow.functions.money import MONEY, exact_sum, exact_sum_double
 from tripflow.functions.timefmt import elapsed_hours
-from tripflow.operators.joins import bounded_broadcast, join_both_zones, join_pickup_zone
+from tripflow.operators.joins import bounded_broadcast, join_both_zones, join_pickup_zone, right_join_zones
 from tripflow.operators.projections import filter_between, filter_half_open
 from tripflow.operators.ranking import top_k
 from tripflow.tables import GREEN, YELLOW, ZONES, read_table
@@ -112,6 +112,24 @@ def zones_without_trips(spark: SparkSession, root: str) -> DataFrame:
     return zones.join(ids, zones["LocationID"] == ids["id"], "left_anti").select("LocationID", "Borough", "Zone")
 
 
+def zone_pickup_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Every zone of the lookup with its yellow and green pickups and their
+    exact revenue; zones without trips show zero. Trips are aggregated per
+    pickup id first, so the outer join to the lookup sees one row per id."""
+    per_id = (
+        read_table(spark, root, YELLOW).select("PULocationID", "total_amount")
+        .unionByName(read_table(spark, root, GREEN).select("PULocationID", "total_amount"))
+        .groupBy(F.col("PULocationID").cast("bigint").alias("PULocationID"))
+        .agg(F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("revenue"))
+    )
+    joined = right_join_zones(per_id, read_table(spark, root, ZONES))
+    return joined.select(
+        "LocationID", "Borough", "Zone",
+        F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"),
+        F.coalesce("revenue", F.lit(0).cast(MONEY)).cast(MONEY).alias("revenue"),
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables, one statement per job.
 SHORT_TRIP_COUNT_SQL = """
 SELECT count(*) AS trips FROM green_trips
@@ -166,3 +184,14 @@ SELECT LocationID, Borough, Zone FROM taxi_zones
 WHERE LocationID NOT IN (SELECT PULocationID FROM yellow_trips WHERE PULocationID IS NOT NULL
                          UNION SELECT PULocationID FROM green_trips WHERE PULocationID IS NOT NULL)
 """
+
+ZONE_PICKUP_TOTALS_SQL = """
+SELECT z.LocationID, z.Borough, z.Zone, coalesce(t.trips, 0) AS trips,
+       CAST(coalesce(t.revenue, 0) AS DECIMAL(38, 9)) AS revenue
+FROM (SELECT CAST(PULocationID AS BIGINT) AS id, count(*) AS trips,
+             CAST(sum(CAST(total_amount AS DECIMAL(38, 9))) AS DECIMAL(38, 9)) AS revenue
+      FROM (SELECT PULocationID, total_amount FROM yellow_trips
+            UNION ALL SELECT PULocationID, total_amount FROM green_trips) u
+      GROUP BY 1) t
+RIGHT JOIN taxi_zones z ON t.id = z.LocationID
+"""
