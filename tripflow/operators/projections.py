@@ -107,6 +107,15 @@ def cast_strict(df: DataFrame, types: Mapping[str, str | DataType]) -> DataFrame
     )
 
 
+def cast_checked(text: Column | str, to: str, what: str) -> Column:
+    """Cast text to ``to``; NULL stays NULL and a value that does not
+    convert fails the job (whatever the ANSI setting)."""
+    t = F.col(text) if isinstance(text, str) else text
+    cast = t.try_cast(to)
+    return F.when(t.isNotNull() & cast.isNull(),
+                  F.raise_error(F.concat(F.lit(f"cannot read {what} as {to}: "), t))).otherwise(cast).cast(to)
+
+
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace NULLs with defaults (a missing passenger count becomes 1)."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripflow.operators.projections import cast_checked
+
 
 def scan_parquet(spark: SparkSession, paths: str | Sequence[str],
                  columns: Sequence[str] | None = None) -> DataFrame:
@@ -40,15 +42,22 @@ def scan_csv_gzip(spark: SparkSession, paths: str | Sequence[str], schema: Struc
 
 
 def external_csv_table(spark: SparkSession, name: str, location: str, schema: StructType) -> DataFrame:
-    """Define a catalog table over CSV files left in place. Columns are taken
-    by position; the header line is skipped and extra trailing fields are
-    ignored."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    """Define a catalog table over CSV files left in place and read it with
+    ``schema``. Columns are taken by position; the header line is skipped and
+    extra trailing fields are ignored, while a value that does not convert to
+    its column's type fails the read (the table holds text, which is then
+    cast strictly)."""
+    cols = ", ".join(f"`{f.name}` string" for f in schema.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING csv "
         f"OPTIONS (header 'true', mode 'PERMISSIVE') LOCATION '{location}'"
     )
-    return spark.table(name)
+    text = spark.table(name)
+    return text.select(*[
+        (F.col(f.name) if f.dataType.simpleString() == "string"
+         else cast_checked(f.name, f.dataType.simpleString(), f.name)).alias(f.name)
+        for f in schema.fields
+    ])
 
 
 def external_parquet_table(spark: SparkSession, name: str, location: str) -> DataFrame:
