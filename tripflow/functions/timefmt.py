@@ -24,6 +24,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_literal(value) -> Column:
+    """A literal for comparing with wall-time or date columns. Datetimes
+    become ``TIMESTAMP_NTZ`` through their text, so no time zone (of the
+    Python process or the session) is involved; other values pass through."""
+    from datetime import datetime
+
+    if isinstance(value, datetime):
+        return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value)
+
+
 def trip_date(ts: Column | str) -> Column:
     """Calendar date of a wall time."""
     return F.to_date(_col(ts))

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tripflow.functions.timefmt import wall_literal
+
 # Raw trip column names (lower-cased) and their canonical names.
 CANONICAL_NAMES = {
     "vendorid": "vendor_id",
@@ -124,12 +126,12 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 def filter_half_open(df: DataFrame, ts: str, start, end) -> DataFrame:
     """``start <= ts < end``, with bare-column comparisons so the bounds reach
     the Parquet scan."""
-    return df.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))
+    return df.where((F.col(ts) >= wall_literal(start)) & (F.col(ts) < wall_literal(end)))
 
 
 def filter_between(df: DataFrame, col: str, low, high) -> DataFrame:
     """Both ends inclusive."""
-    return df.where(F.col(col).between(F.lit(low), F.lit(high)))
+    return df.where(F.col(col).between(wall_literal(low), wall_literal(high)))
 
 
 def filter_compare(df: DataFrame, predicate: Column | str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tripflow.functions.timefmt import wall_literal
 from tripflow.operators.joins import anti_join_new_rows
 
 
@@ -39,10 +40,11 @@ def merge_insert_missing(source: DataFrame, target_path: str, key: str,
     spark = source.sparkSession
     target = read_if_exists(spark, target_path)
     new = source if target is None else anti_join_new_rows(source, target, key)
-    w = new.write.mode("append")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(target_path)
+        # few writers per partition value, so each value gets few files
+        new.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(target_path)
+    else:
+        new.write.mode("append").parquet(target_path)
 
 
 def delete_insert(batch: DataFrame, target_path: str, partition_by: Sequence[str]) -> None:
@@ -59,7 +61,7 @@ def delete_insert(batch: DataFrame, target_path: str, partition_by: Sequence[str
     )
 
 
-def _midnight(v) -> datetime:
+def midnight(v) -> datetime:
     if isinstance(v, str):
         v = datetime.fromisoformat(v)
     if isinstance(v, date) and not isinstance(v, datetime):
@@ -79,7 +81,7 @@ def replace_time_interval(new_rows: DataFrame, target_path: str, part_col: str,
     interval; days outside it are untouched.
     """
     spark = new_rows.sparkSession
-    lo, hi = _midnight(start).date(), _midnight(end).date()
+    lo, hi = midnight(start).date(), midnight(end).date()
     target = read_if_exists(spark, target_path)
     stale: list = []
     rows = new_rows
@@ -97,3 +99,24 @@ def replace_time_interval(new_rows: DataFrame, target_path: str, part_col: str,
         empty = rows.limit(0).drop(part_col)
         for d in stale:
             empty.write.mode("overwrite").parquet(f"{target_path}/{part_col}={d.isoformat()}")
+
+
+def replace_rows_in_interval(new_rows: DataFrame, target_path: str, col: str, low, high) -> None:
+    """Replace the rows of a small table whose ``col`` lies in
+    ``[low, high)`` with ``new_rows``; other rows are kept and the table is
+    rewritten whole.
+
+    Meant for report tables, whose size grows with the number of days and
+    keys, not with the data. The kept rows are read from the table being
+    replaced, so the new content is checkpointed into the shared folder
+    first; an empty batch empties the interval.
+    """
+    spark = new_rows.sparkSession
+    target = read_if_exists(spark, target_path)
+    content = new_rows
+    if target is not None:
+        c = F.col(col)
+        inside = (c >= wall_literal(low)) & (c < wall_literal(high))
+        kept = target.where(~F.coalesce(inside, F.lit(False))).select(*new_rows.columns)
+        content = kept.unionByName(new_rows).checkpoint(eager=True)
+    content.coalesce(1).write.mode("overwrite").parquet(target_path)
