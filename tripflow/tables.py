@@ -32,4 +32,19 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table of ``root`` as a DataFrame (lazy; pruning and
     filters applied later reach the Parquet scan)."""
-    return spark.read.parquet(table_path(root, name))
+    return spread_small_scan(spark.read.parquet(table_path(root, name)))
+
+
+def spread_small_scan(df: DataFrame, min_splits: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks, and
+    every per-row step before the first shuffle (hashing, casting, JSON
+    parsing) would run on them alone. Such a scan is redistributed
+    round-robin; a scan that already has enough splits, as any large table
+    does, is returned unchanged, so big inputs pay no extra shuffle. Filters
+    and column pruning still reach the scan beneath the redistribution.
+    """
+    spark = df.sparkSession
+    target = min_splits or spark.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
