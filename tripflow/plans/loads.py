@@ -24,7 +24,13 @@ from tripflow.operators.aggregates import count_distinct, count_rows, file_size_
 from tripflow.operators.checks import check_not_null, check_unique, enforce, run_checks
 from tripflow.operators.projections import filter_between
 from tripflow.sinks.incremental import merge_insert_missing
-from tripflow.sinks.writers import create_table_as, write_partitioned_clustered, write_repartitioned
+from tripflow.sinks.writers import (
+    create_table_as,
+    ensure_table,
+    table_name_for,
+    write_partitioned_clustered,
+    write_repartitioned,
+)
 from tripflow.sources.files import external_csv_table, external_parquet_table
 from tripflow.sources.monthly import file_month, monthly_file_name, months_between_labels, scan_monthly_files
 from tripflow.sources.seed import PAYMENT_LOOKUP_SCHEMA, load_seed
@@ -116,11 +122,12 @@ def with_row_hash(df: DataFrame) -> DataFrame:
 
 def merge_month(source: DataFrame, target_path: str) -> None:
     """Insert-only merge of hashed rows into a target partitioned by pickup
-    date: rows whose ``unique_row_id`` is absent are appended."""
-    merge_insert_missing(
-        source.withColumn(MERGE_PARTITION, F.to_date("tpep_pickup_datetime")),
-        target_path, "unique_row_id", [MERGE_PARTITION],
-    )
+    date (declared first if absent): rows whose ``unique_row_id`` is absent
+    are appended."""
+    rows = source.withColumn(MERGE_PARTITION, F.to_date("tpep_pickup_datetime"))
+    ensure_table(source.sparkSession, table_name_for(target_path, "trips_merge"), rows.schema,
+                 target_path, [MERGE_PARTITION])
+    merge_insert_missing(rows, target_path, "unique_row_id", [MERGE_PARTITION])
 
 
 def read_merge_target(spark: SparkSession, target_path: str) -> DataFrame:

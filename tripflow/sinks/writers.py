@@ -29,12 +29,24 @@ def create_table_as(df: DataFrame, name: str, path: str | None = None,
 
 
 def ensure_table(spark: SparkSession, name: str, schema: StructType, location: str,
-                 partition_by: Sequence[str] = ()) -> DataFrame:
-    """Create a Parquet table over ``location`` if it does not exist yet."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+                 partition_by: Sequence[str] = ()) -> str:
+    """Declare a Parquet table over ``location`` if it does not exist yet
+    (partition columns last); returns the table name. Nothing is written:
+    writers fill the location and readers may use the name or the path."""
+    cols = [f for f in schema.fields if f.name not in partition_by]
+    cols += [schema[p] for p in partition_by]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
     part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{part} LOCATION '{location}'")
-    return spark.table(name)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet{part} LOCATION '{location}'")
+    return name
+
+
+def table_name_for(location: str, label: str) -> str:
+    """A stable catalog name for the table at ``location``, so declaring the
+    same table again finds the existing one."""
+    import hashlib
+
+    return f"{label}_{hashlib.sha1(location.encode()).hexdigest()[:12]}"
 
 
 def write_partitioned_clustered(df: DataFrame, path: str, ts: str, cluster_by: Sequence[str],
