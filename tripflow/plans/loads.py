@@ -150,7 +150,8 @@ def earliest_month_rows(hashed: DataFrame) -> DataFrame:
 
     The earliest month per id is an aggregate (partially merged before the
     shuffle) joined back on the id."""
-    months = hashed.withColumn("_month", file_month("filename"))
+    # months as yyyyMM integers keep the aggregate hash-based
+    months = hashed.withColumn("_month", F.regexp_replace(file_month("filename"), "-", "").cast("int"))
     first = months.groupBy("unique_row_id").agg(F.min("_month").alias("_first"))
     return months.join(first, "unique_row_id").where(F.col("_month") == F.col("_first")).drop("_month", "_first")
 

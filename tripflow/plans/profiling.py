@@ -47,11 +47,10 @@ def monthly_service_volumes(spark: SparkSession, root: str) -> DataFrame:
 def off_month_trips(spark: SparkSession, root: str) -> DataFrame:
     """Per monthly file: rows, rows whose pickup is outside the file's month,
     and the pickup range."""
-    df = _trip_files(spark, root, ["source_file"])
-    return df.groupBy("service", "source_file").agg(
-        F.first(file_month("source_file")).alias("file_month"),
+    df = _trip_files(spark, root, ["source_file"]).withColumn("file_month", file_month("source_file"))
+    return df.groupBy("service", "source_file", "file_month").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.date_format("pickup", MONTH_LABEL) != file_month("source_file")).alias("off_month_rows"),
+        F.count_if(F.date_format("pickup", MONTH_LABEL) != F.col("file_month")).alias("off_month_rows"),
         F.min("pickup").alias("earliest_pickup"),
         F.max("pickup").alias("latest_pickup"),
     )
@@ -63,25 +62,24 @@ _TRIP_FIELDS = ["VendorID", "pickup", "dropoff", "PULocationID", "DOLocationID",
 def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per monthly file: rows of the first fetch, rows of later fetches, and
     later rows with no first-fetch row of equal vendor, times, locations and
-    total (NULL equal to NULL)."""
+    total (NULL equal to NULL).
+
+    Two aggregates and no self-join: rows are grouped by file and trip
+    identity (NULLs group together), each group noting whether the first
+    fetch holds it and how many later copies it has; the files then sum the
+    later copies of groups the first fetch lacks.
+    """
     df = _trip_files(spark, root, ["source_file", "fetched_at", "VendorID", "PULocationID", "DOLocationID",
                                    "total_amount"])
-    first = df.groupBy("service", "source_file").agg(F.min("fetched_at").alias("_first"))
+    # one row per monthly file: broadcast, so no file's rows meet in one task
+    first = F.broadcast(df.groupBy("service", "source_file").agg(F.min("fetched_at").alias("_first")))
     tagged = df.join(first, ["service", "source_file"]).withColumn("_is_first", F.col("fetched_at") == F.col("_first"))
-    originals = tagged.where("_is_first").select("service", "source_file", *_TRIP_FIELDS).distinct()
-    later = tagged.where(~F.col("_is_first"))
-    cond = (later["service"] == originals["service"]) & (later["source_file"] == originals["source_file"])
-    for c in _TRIP_FIELDS:
-        cond = cond & later[c].eqNullSafe(originals[c])
-    changed = later.join(originals, cond, "left_anti").groupBy("service", "source_file").agg(
-        F.count(F.lit(1)).alias("changed_rows"))
-    counts = tagged.groupBy("service", "source_file").agg(
-        F.count_if("_is_first").alias("first_fetch_rows"),
-        F.count_if(~F.col("_is_first")).alias("later_rows"),
-    )
-    return counts.join(changed, ["service", "source_file"], "left").select(
-        "service", "source_file", "first_fetch_rows", "later_rows",
-        F.coalesce("changed_rows", F.lit(0)).cast("bigint").alias("changed_rows"),
+    per_trip = tagged.groupBy("service", "source_file", *_TRIP_FIELDS).agg(
+        F.count_if("_is_first").alias("_firsts"), F.count_if(~F.col("_is_first")).alias("_laters"))
+    return per_trip.groupBy("service", "source_file").agg(
+        F.sum("_firsts").cast("bigint").alias("first_fetch_rows"),
+        F.sum("_laters").cast("bigint").alias("later_rows"),
+        F.coalesce(F.sum(F.when(F.col("_firsts") == 0, F.col("_laters"))), F.lit(0)).cast("bigint").alias("changed_rows"),
     )
 
 

@@ -87,7 +87,8 @@ def scan_paged_json(pages: DataFrame, record: StructType = FEED_RECORD) -> DataF
     cut = first_gap.join(first_empty, "run_id", "left").select(
         "run_id", F.least(F.col("_gap"), F.coalesce(F.col("_stop"), F.col("_gap"))).alias("_cut")
     )
-    kept = parsed.join(cut, "run_id").where(F.col("page") < F.col("_cut"))
+    # one row per run: broadcast, so a long run's pages are not gathered in one task
+    kept = parsed.join(F.broadcast(cut), "run_id").where(F.col("page") < F.col("_cut"))
     checked = kept.withColumn(
         "_records",
         F.when(

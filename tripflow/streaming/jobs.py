@@ -86,8 +86,9 @@ def from_timestamp(messages: DataFrame, start: datetime) -> DataFrame:
     partition, including later offsets with earlier timestamps. The start
     offsets are one small aggregate (one row per partition)."""
     instant = F.timestamp_seconds(F.lit(start.replace(tzinfo=timezone.utc).timestamp()))
-    starts = messages.where(F.col("timestamp") >= instant).groupBy("topic", "partition").agg(
-        F.min("offset").alias("_start"))
+    # one row per topic partition: broadcast, so no partition meets in one task
+    starts = F.broadcast(messages.where(F.col("timestamp") >= instant).groupBy("topic", "partition").agg(
+        F.min("offset").alias("_start")))
     return messages.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("_start")).drop("_start")
 
 

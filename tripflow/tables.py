@@ -29,22 +29,32 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Lookups are read whole and broadcast; they are never redistributed.
+LOOKUPS = {ZONES, PAYMENTS}
+
+# Most pieces one scan split is cut into when a scan is spread (a split holds
+# at most spark.sql.files.maxPartitionBytes, 128 MiB by default).
+SPREAD_PIECES_PER_SPLIT = 128
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table of ``root`` as a DataFrame (lazy; pruning and
     filters applied later reach the Parquet scan)."""
-    return spread_small_scan(spark.read.parquet(table_path(root, name)))
+    df = spark.read.parquet(table_path(root, name))
+    return df if name in LOOKUPS else spread_small_scan(df)
 
 
-def spread_small_scan(df: DataFrame, min_splits: int | None = None) -> DataFrame:
+def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
     A table stored as a few large row groups is read by a few tasks, and
     every per-row step before the first shuffle (hashing, casting, JSON
     parsing) would run on them alone. Such a scan is redistributed
-    round-robin; a scan that already has enough splits, as any large table
-    does, is returned unchanged, so big inputs pay no extra shuffle. Filters
-    and column pruning still reach the scan beneath the redistribution.
+    round-robin over at most ``SPREAD_PIECES_PER_SPLIT`` pieces per split; a
+    scan that already has as many splits as cores, as any large table does,
+    is returned unchanged, so big inputs pay no extra shuffle. Filters and
+    column pruning still reach the scan beneath the redistribution.
     """
-    spark = df.sparkSession
-    target = min_splits or spark.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    splits = df.rdd.getNumPartitions()
+    target = min(df.sparkSession.sparkContext.defaultParallelism, splits * SPREAD_PIECES_PER_SPLIT)
+    return df.repartition(target) if splits < target else df
