@@ -50,11 +50,13 @@ def cast_or_keep(df: DataFrame, types: Mapping[str, str | DataType]) -> DataFram
     A cast that loses a fraction counts as a failure, and NaN counts as
     NULL. One aggregate job counts the failures of all columns at once.
     """
+    dtypes = dict(df.dtypes)
+    integral = ("tinyint", "smallint", "int", "bigint")
     cols = [c for c in types if c in df.columns]
-    if not cols:
-        return df
+    # integers widen to bigint without loss; only other types are checked
+    lossy = [c for c in cols if not (dtypes[c] in integral and str(types[c]) == "bigint")]
     failures = []
-    for c in cols:
+    for c in lossy:
         src = F.col(c)
         if dict(df.dtypes)[c] in ("double", "float"):
             src = F.nanvl(src, F.lit(None).cast("double"))
@@ -64,10 +66,10 @@ def cast_or_keep(df: DataFrame, types: Mapping[str, str | DataType]) -> DataFram
         if isinstance(target, str) and target in ("string",):
             lost = F.lit(False)
         failures.append(F.count_if(lost).alias(c))
-    counts = df.agg(*failures).first().asDict()
+    counts = df.agg(*failures).first().asDict() if failures else {}
     out = []
     for c in df.columns:
-        if c in types and counts.get(c, 1) == 0:
+        if c in types and (c not in lossy or counts.get(c, 1) == 0):
             src = F.col(c)
             if dict(df.dtypes)[c] in ("double", "float"):
                 src = F.nanvl(src, F.lit(None).cast("double"))

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 
 from tripflow.functions.hashing import row_hash
 from tripflow.functions.timefmt import WALL_SECONDS
-from tripflow.operators.aggregates import count_distinct, count_rows, file_size_stats
+from tripflow.operators.aggregates import count_rows, file_size_stats
 from tripflow.operators.checks import check_not_null, check_unique, enforce, run_checks
 from tripflow.operators.projections import filter_between
 from tripflow.sinks.incremental import merge_insert_missing
@@ -219,10 +219,9 @@ def even_file_rewrite(spark: SparkSession, root: str, month: str = "2024-03", n:
     and report the file count, rows written and mean file size in MiB."""
     folder = new_run_dir(spark, "even_files")
     write_repartitioned(month_rows(spark, root, "yellow", month), folder, n)
-    rows = count_rows(spark.read.parquet(folder), alias="row_count")
-    stats = file_size_stats(spark, folder)
-    return stats.crossJoin(rows).select(
-        F.col("file_count").cast("bigint"), "row_count", "mean_file_mib"
+    row_count = count_rows(spark.read.parquet(folder)).first()[0]
+    return file_size_stats(spark, folder).select(
+        F.col("file_count").cast("bigint"), F.lit(row_count).cast("bigint").alias("row_count"), "mean_file_mib"
     )
 
 
@@ -272,8 +271,8 @@ def distinct_pickup_locations(spark: SparkSession, root: str) -> DataFrame:
     managed = create_table_as(ext.select("PULocationID"), new_table_name("yellow_pickups"))
 
     def figures(t: DataFrame):
-        return count_rows(t, alias="total_rows").crossJoin(
-            count_distinct(t, "PULocationID", "distinct_pickup_locations"))
+        return t.agg(F.count(F.lit(1)).alias("total_rows"),
+                     F.count_distinct("PULocationID").alias("distinct_pickup_locations"))
 
     a, b = figures(ext).first(), figures(managed).first()
     if tuple(a) != tuple(b):
