@@ -89,3 +89,32 @@ def test_keyed_upsert_replaces_rows_and_replays_change_nothing(spark):
     sink.upsert(batch, 1)
     got = sorted((r["zone"] or 0, r["n"]) for r in sink.read(spark).collect())
     assert got == [(0, 2), (1, 5), (2, 1)]
+
+
+def test_longest_session_over_many_batches_matches_batch_sessions(spark, sf001):
+    """The streamed leader, fed the topic in several files, equals the best
+    of the batch sessions."""
+    from tests.oracle import normalize
+    from tripflow.operators.ranking import top_k
+    from tripflow.sources.topic import read_topic
+    from tripflow.streaming.jobs import LongestSessionSink, location_sessions
+    from tripflow.tables import TOPIC, table_path
+
+    root = new_root()
+    topic = read_topic(spark, table_path(sf001, TOPIC))
+    for k in range(4):
+        topic.where(F.col("offset") % 4 == k).coalesce(1).write.parquet(f"{root}/topic/part-{k}")
+    sink = LongestSessionSink(f"{root}/run", 300)
+    rows = decoded_green_trips(read_topic_stream(spark, f"{root}/topic/*/*.parquet", files_per_trigger=1))
+    q = rows.writeStream.foreachBatch(sink.update).option("checkpointLocation", f"{root}/ck") \
+        .trigger(availableNow=True).start()
+    q.awaitTermination()
+    want = top_k(location_sessions(spark, sf001),
+                 [F.col("trip_count").desc(), F.col("window_start").asc(), F.col("PULocationID").asc_nulls_last()], 1)
+    assert [tuple(r) for r in sink.leader.read(spark).collect()] == [tuple(r) for r in want.collect()]
+    # replaying the last batch leaves the leader and the sessions unchanged
+    before = normalize(spark.read.parquet(sink.state).drop("applied").collect())
+    sink.update(rows_batch := decoded_green_trips(read_topic(spark, f"{root}/topic/part-3")), 3)
+    after = normalize(spark.read.parquet(sink.state).drop("applied").collect())
+    assert before == after and rows_batch.count() > 0
+    assert [tuple(r) for r in sink.leader.read(spark).collect()] == [tuple(r) for r in want.collect()]

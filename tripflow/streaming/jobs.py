@@ -272,42 +272,73 @@ def location_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION
 
 
 class LongestSessionSink:
-    """Keeps every session so far (a versioned table: version ``b`` is the
-    state after micro-batch ``b``) and a one-row sink with the leader.
-
-    Micro-batch ``b`` merges its events into the latest state before ``b``,
-    so replaying ``b`` rewrites the same version and the same leader.
+    """Keeps every session so far and a one-row sink with the leader.
+
+    Session state is a Parquet table of intervals per zone, partitioned by a
+    hash bucket of the zone, and each micro-batch rewrites only the buckets
+    its zones fall in. Every state row records the last micro-batch merged
+    into its zone, so a replayed batch skips zones it has already reached
+    (even if an earlier attempt stopped half way). The leader is the best of
+    the previous leader and the touched zones' sessions: sessions only grow,
+    so no other zone can overtake it.
     """
 
+    BUCKETS = 64
+
     def __init__(self, base: str, gap_seconds: int):
         self.state = f"{base}/sessions"
         self.leader = SingleRowSink(f"{base}/leader")
         self.gap = gap_seconds
 
-    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        st = read_if_exists(spark, self.state)
-        if st is None:
-            return None
-        prev = st.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-        if prev is None:
-            return None
-        return st.where(F.col("version") == prev).drop("version")
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("PULocationID"), F.lit(self.BUCKETS)).cast("int")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         points = batch.groupBy("PULocationID", "pickup_datetime").agg(F.count(F.lit(1)).alias("n")).select(
             "PULocationID", epoch_micros("pickup_datetime").alias("s"),
-            epoch_micros("pickup_datetime").alias("e"), "n")
-        prev = self._previous(spark, batch_id)
-        intervals = points if prev is None else prev.unionByName(points)
-        merged = merge_gap_intervals(intervals, "PULocationID", "s", "e", "n", self.gap)
-        (merged.withColumn("version", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self.state))
-        current = spark.read.parquet(self.state).where(F.col("version") == batch_id)
-        best = top_k(current, [F.col("n").desc(), F.col("s").asc(), F.col("PULocationID").asc_nulls_last()], 1)
+            epoch_micros("pickup_datetime").alias("e"), "n", self._bucket().alias("bucket"))
+        # buckets are at most BUCKETS small ints: a bounded list
+        touched = [r[0] for r in points.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        state = read_if_exists(spark, self.state)
+        existing = None if state is None else state.where(F.col("bucket").isin(touched))
+        fresh = points
+        carry = None
+        if existing is not None:
+            done = existing.where(F.col("applied") >= batch_id).select("PULocationID").distinct()
+            fresh = points.join(done, points["PULocationID"].eqNullSafe(done["PULocationID"]), "left_anti")
+            zones = fresh.select("PULocationID").distinct()
+            same = existing["PULocationID"].eqNullSafe(zones["PULocationID"])
+            merging = existing.join(zones, same, "left_semi").select("PULocationID", "s", "e", "n")
+            carry = existing.join(zones, same, "left_anti")
+            intervals = merging.unionByName(fresh.drop("bucket"))
+        else:
+            intervals = fresh.drop("bucket")
+        merged = merge_gap_intervals(intervals, "PULocationID", "s", "e", "n", self.gap).select(
+            "PULocationID", "s", "e", "n", F.lit(batch_id).cast("long").alias("applied"), self._bucket().alias("bucket"))
+        content = merged if carry is None else merged.unionByName(carry)
+        # the touched buckets are read above and replaced here: cut the lineage first
+        content = content.checkpoint(eager=True)
+        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.state))
+        touched_sessions = spark.read.parquet(self.state).where(F.col("bucket").isin(touched)).select(
+            "PULocationID", "s", "e", "n")
+        previous = self.leader.read(spark)
+        candidates = touched_sessions
+        if previous is not None:
+            epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+            prev = previous.select(
+                "PULocationID",
+                F.timestamp_diff("MICROSECOND", epoch, F.col("window_start")).alias("s"),
+                (F.timestamp_diff("MICROSECOND", epoch, F.col("window_end")) - F.lit(self.gap * 1_000_000)).alias("e"),
+                F.col("trip_count").alias("n"))
+            candidates = prev.unionByName(touched_sessions).checkpoint(eager=True)
+        best = top_k(candidates, [F.col("n").desc(), F.col("s").asc(), F.col("PULocationID").asc_nulls_last()], 1)
         epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
         self.leader.replace(best.select(
-            "PULocationID",
+            F.col("PULocationID").cast("int").alias("PULocationID"),
             F.timestamp_add("MICROSECOND", F.col("s"), epoch).alias("window_start"),
             F.timestamp_add("MICROSECOND", F.col("e") + F.lit(self.gap * 1_000_000), epoch).alias("window_end"),
             F.col("n").alias("trip_count"),
