@@ -118,3 +118,19 @@ def test_longest_session_over_many_batches_matches_batch_sessions(spark, sf001):
     after = normalize(spark.read.parquet(sink.state).drop("applied").collect())
     assert before == after and rows_batch.count() > 0
     assert [tuple(r) for r in sink.leader.read(spark).collect()] == [tuple(r) for r in want.collect()]
+
+
+def test_session_windows_on_a_stream_emit_closed_sessions(spark):
+    from tripflow.streaming.sinks import append_files, read_sink, run_until_caught_up
+    from tripflow.streaming.windows import session_counts, with_event_time
+
+    root = new_root()
+    # 0 and 300 are exactly one gap apart and join; 601 starts a new session;
+    # 5000 moves the watermark past the first two sessions' ends
+    _land(spark, f"{root}/topic", [[0], [300, 601], [5000], [5001]])
+    rows = decoded_green_trips(read_topic_stream(spark, f"{root}/topic/*/*.parquet", files_per_trigger=1))
+    out = session_counts(with_event_time(rows, delay="5 seconds"), gap="5 minutes")
+    run_until_caught_up([append_files(out, f"{root}/sessions", f"{root}/ck")])
+    got = {int((r["window_start"] - BASE).total_seconds()): r["trip_count"]
+           for r in read_sink(spark, f"{root}/sessions", out.schema).collect()}
+    assert got == {0: 2, 601: 1}

@@ -218,12 +218,14 @@ def hourly_tip_totals(spark: SparkSession, root: str) -> DataFrame:
                           ["window_start", "window_end", "total_tips"])
 
 
-def hourly_revenue_upsert(spark: SparkSession, root: str) -> DataFrame:
+def hourly_revenue_upsert(spark: SparkSession, root: str, lateness: str | None = None) -> DataFrame:
     """Job: trips and revenue of ride messages per hour and pickup zone,
-    upserted on (window_start, PULocationID)."""
+    upserted on (window_start, PULocationID). By default every message
+    counts however late; with ``lateness`` (such as ``'1 hour'``) windows
+    are revised only within that bound and their state is then dropped."""
     return upsert_windows(spark, root, new_run_dir(spark, "hourly_revenue"), "rides",
                           lambda d: revenue_totals(d, "1 hour"), ["window_start", "PULocationID"],
-                          ["window_start", "PULocationID", "num_trips", "total_revenue"])
+                          ["window_start", "PULocationID", "num_trips", "total_revenue"], watermark=lateness)
 
 
 def busiest_pickup_window(spark: SparkSession, root: str) -> DataFrame:

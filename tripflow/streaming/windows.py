@@ -63,3 +63,14 @@ def revenue_totals(df: DataFrame, size: str = "1 hour", keys: Sequence[str] = ("
         "total_revenue": F.sum(F.col("total_amount").cast(MONEY)),
     })
     return out.withColumn("total_revenue", F.col("total_revenue").cast("double"))
+
+
+def session_counts(df: DataFrame, key: str = "PULocationID", gap: str = "5 minutes") -> DataFrame:
+    """Rows per inactivity session and ``key`` with Spark's session windows
+    (rows with ``event_time``). On a stream with a watermark, append mode
+    emits each session once the watermark passes its end; events exactly
+    one gap apart fall in one session. For a complete answer over data with
+    hot keys in batch, see :func:`tripflow.operators.sessions.gap_sessions`."""
+    w = F.session_window(EVENT_TIME, gap)
+    agg = df.groupBy(key, w.alias("window")).agg(F.count(F.lit(1)).alias("trip_count"))
+    return agg.select(key, *window_bounds(), "trip_count")
