@@ -32,7 +32,7 @@ from tripflow.sinks.writers import (
     write_repartitioned,
 )
 from tripflow.sources.files import external_csv_table, external_parquet_table
-from tripflow.sources.monthly import file_month, monthly_file_name, months_between_labels, scan_monthly_files
+from tripflow.sources.monthly import file_month, months_between_labels, scan_monthly_files
 from tripflow.sources.seed import PAYMENT_LOOKUP_SCHEMA, load_seed
 from tripflow.tables import PAYMENTS, YELLOW, ZONES, read_table, table_path
 from tripflow.workspace import new_run_dir, new_table_name
