@@ -11,6 +11,7 @@ from tripflow.operators.checks import check_not_null, check_unique, run_checks
 from tripflow.plans.fhv import fhv_checks, stage_fhv_frame
 from tripflow.plans.ingest import canonical_trips, ingestion_checks
 from tripflow.plans.reports import daily_report, report_checks
+from tripflow.plans.reference_sql import CANONICAL_TRIPS_SQL, STAGED_TRIPS_SQL
 from tripflow.plans.staging import TRIP_KEY, staged_trips, staging_checks
 from tripflow.sources.monthly import file_month
 from tripflow.tables import DROPOFF_COLUMN, FHV, PAYMENTS, PICKUP_COLUMN, TRIP_TABLES, read_table
@@ -126,6 +127,41 @@ def trip_table_checks(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+DUPLICATE_TRIP_KEYS_SQL = f"""
+SELECT taxi_type, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_keys,
+       count(*) FILTER (WHERE n > 1) AS repeated_keys,
+       CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS rows_in_repeated_keys
+FROM (SELECT taxi_type, vendor_id, pickup_datetime, pickup_location_id, count(*) AS n
+      FROM ({CANONICAL_TRIPS_SQL}) c GROUP BY ALL) k
+GROUP BY taxi_type
+"""
+
+TRIP_TABLE_CHECKS_SQL = f"""
+WITH c AS ({CANONICAL_TRIPS_SQL}), s AS ({STAGED_TRIPS_SQL}),
+r AS (SELECT CAST(pickup_datetime AS DATE) AS trip_date, taxi_type, payment_type, payment_type_description,
+             count(trip_id) AS total_trips, sum(total_amount) AS total_revenue FROM s GROUP BY ALL),
+f AS (SELECT dispatching_base_num, pickup_datetime FROM fhv_trips WHERE dispatching_base_num IS NOT NULL)
+SELECT 'ingestion' AS layer, 'not_null' AS "check", 'pickup_datetime' AS "column",
+       count(*) FILTER (WHERE pickup_datetime IS NULL) AS violations FROM c
+UNION ALL SELECT 'payment_lookup', 'not_null', 'payment_type_id', count(*) FILTER (WHERE payment_type_id IS NULL) FROM payment_types
+UNION ALL SELECT 'payment_lookup', 'unique', 'payment_type_id',
+       (SELECT count(*) FROM (SELECT payment_type_id FROM payment_types WHERE payment_type_id IS NOT NULL
+                              GROUP BY 1 HAVING count(*) > 1) d)
+UNION ALL SELECT 'payment_lookup', 'not_null', 'payment_type_name', count(*) FILTER (WHERE payment_type_name IS NULL) FROM payment_types
+UNION ALL SELECT 'staging', 'not_null', 'trip_id', count(*) FILTER (WHERE trip_id IS NULL) FROM s
+UNION ALL SELECT 'staging', 'non_negative', 'total_amount', count(*) FILTER (WHERE total_amount < 0) FROM s
+UNION ALL SELECT 'staging', 'distinct_trips', 'trip_id', count(*) - count(DISTINCT trip_id) FROM s
+UNION ALL SELECT 'report', 'non_negative', 'total_trips', count(*) FILTER (WHERE total_trips < 0) FROM r
+UNION ALL SELECT 'report', 'non_negative', 'total_revenue', count(*) FILTER (WHERE total_revenue < 0) FROM r
+UNION ALL SELECT 'fhv_staging', 'not_null', 'dispatching_base_num', count(*) FILTER (WHERE dispatching_base_num IS NULL) FROM f
+UNION ALL SELECT 'fhv_staging', 'not_null', 'pickup_datetime', count(*) FILTER (WHERE pickup_datetime IS NULL) FROM f
+"""
+
+TRIP_TABLE_CHECKS_RESULT_SQL = f"""
+SELECT layer, "check", "column", CAST(violations AS BIGINT) AS violations, violations = 0 AS passed
+FROM ({TRIP_TABLE_CHECKS_SQL}) t
+"""
+
 MONTHLY_SERVICE_VOLUMES_SQL = """
 SELECT service, pickup_month, count(*) AS trips FROM (
   SELECT 'yellow' AS service, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month FROM yellow_trips
