@@ -175,3 +175,13 @@ def test_payment_lookup_checks_stop_a_bad_seed(spark):
     table(spark, root, "payment_types", PAYMENTS + [(1, "again")], PAYMENTS_DDL)
     with pytest.raises(CheckFailed):
         loads.load_payment_lookup(spark, root)
+
+
+def test_catalog_tables_counted_by_name_pattern(spark):
+    from tripflow.operators.aggregates import table_row_counts
+
+    spark.createDataFrame([(1,), (2,)], "x int").createOrReplaceTempView("green_tripdata_2020_01")
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("green_tripdata_2020_02")
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("green_tripdata_2020_ext")
+    got = {r["table_id"]: r["row_count"] for r in table_row_counts(spark, "green_tripdata_2020%", "%ext").collect()}
+    assert got == {"green_tripdata_2020_01": 2, "green_tripdata_2020_02": 1}

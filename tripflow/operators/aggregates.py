@@ -46,11 +46,13 @@ def time_span(df: DataFrame, ts: Column | str, first: str = "first", last: str =
     return df.agg(F.min(col).alias(first), F.max(col).alias(last))
 
 
-def table_row_counts(spark: SparkSession, tables: Sequence[str], include: str,
-                     exclude: str | None = None) -> DataFrame:
+def table_row_counts(spark: SparkSession, include: str, exclude: str | None = None,
+                     tables: Sequence[str] | None = None) -> DataFrame:
     """Row counts of catalog tables chosen by a ``LIKE`` pattern on the name,
-    leaving out those matching ``exclude``: one count per table, unioned."""
-    names = [t for t in tables]
+    leaving out those matching ``exclude`` (such as ``'%ext'``): the tables
+    are tagged and unioned, then counted in one aggregate. Names come from
+    the current database unless ``tables`` lists them."""
+    names = list(tables) if tables is not None else [t.name for t in spark.catalog.listTables()]
     chosen = spark.createDataFrame([(n,) for n in names], "name string").where(F.col("name").like(include))
     if exclude:
         chosen = chosen.where(~F.col("name").like(exclude))
