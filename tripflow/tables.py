@@ -55,6 +55,11 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     is returned unchanged, so big inputs pay no extra shuffle. Filters and
     column pruning still reach the scan beneath the redistribution.
     """
-    splits = df.rdd.getNumPartitions()
-    target = min(df.sparkSession.sparkContext.defaultParallelism, splits * SPREAD_PIECES_PER_SPLIT)
+    try:
+        splits = df.rdd.getNumPartitions()
+        cores = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        # sessions without RDD access (Spark Connect) read the scan as it is
+        return df
+    target = min(cores, splits * SPREAD_PIECES_PER_SPLIT)
     return df.repartition(target) if splits < target else df

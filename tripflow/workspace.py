@@ -25,7 +25,10 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        sc = spark.sparkContext
+        try:
+            sc = spark.sparkContext
+        except Exception:
+            raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder shared by the cluster") from None
         root = sc.getCheckpointDir()
         if not root:
             if not sc.master.startswith("local"):
