@@ -134,3 +134,38 @@ def test_session_windows_on_a_stream_emit_closed_sessions(spark):
     got = {int((r["window_start"] - BASE).total_seconds()): r["trip_count"]
            for r in read_sink(spark, f"{root}/sessions", out.schema).collect()}
     assert got == {0: 2, 601: 1}
+
+
+def _update_counts(spark, root, size="10 seconds", delay="5 seconds"):
+    from tripflow.streaming.sinks import for_each_batch, run_until_caught_up
+    from tripflow.streaming.windows import trip_counts, with_event_time
+
+    rows = decoded_green_trips(read_topic_stream(spark, f"{root}/topic/*/*.parquet", files_per_trigger=1))
+    out = trip_counts(with_event_time(rows, delay=delay), size, keys=())
+    sink = KeyedParquetSink(f"{root}/sink", ["window_start"], F.to_date("window_start"))
+    run_until_caught_up([for_each_batch(out, sink.upsert, f"{root}/ck")])
+    return sink.read(spark)
+
+
+def test_update_mode_emits_open_windows_and_still_drops_late_events(spark):
+    root = new_root()
+    _land(spark, f"{root}/topic", [[7], [12], [4], [30], [31], [3]])
+    assert _counts(_update_counts(spark, root)) == {0: 2, 10: 1, 30: 2}
+
+
+def test_the_drop_lags_one_micro_batch(spark):
+    root = new_root()
+    _land(spark, f"{root}/topic", [[7], [30], [3]])
+    rows = decoded_green_trips(read_topic_stream(spark, f"{root}/topic/*/*.parquet", files_per_trigger=1))
+    out = run_drop_late(spark, rows, f"{root}/run", size="10 seconds", delay="5 seconds")
+    # 3 arrives after the watermark reached 25 but is still counted
+    assert _counts(out) == {0: 2}
+
+
+def test_a_sentinel_event_closes_the_real_windows(spark):
+    root = new_root()
+    _land(spark, f"{root}/topic", [[7], [12], [100000]])
+    rows = decoded_green_trips(read_topic_stream(spark, f"{root}/topic/*/*.parquet", files_per_trigger=1))
+    out = run_drop_late(spark, rows, f"{root}/run", size="10 seconds", delay="5 seconds")
+    got = _counts(out)
+    assert {k: v for k, v in got.items() if k < 100} == {0: 1, 10: 1}
