@@ -27,6 +27,15 @@ class KeyedParquetSink:
         self.bucket = bucket
 
     def upsert(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        # the micro-batch is read twice (touched buckets, then the write):
+        # keep it so its plan, and any state update in it, runs once
+        batch = batch.persist()
+        try:
+            self._upsert(batch)
+        finally:
+            batch.unpersist()
+
+    def _upsert(self, batch: DataFrame) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn(BUCKET, self.bucket)
         touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]

@@ -296,6 +296,13 @@ class LongestSessionSink:
         return F.pmod(F.xxhash64("PULocationID"), F.lit(self.BUCKETS)).cast("int")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self._update(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         points = batch.groupBy("PULocationID", "pickup_datetime").agg(F.count(F.lit(1)).alias("n")).select(
             "PULocationID", epoch_micros("pickup_datetime").alias("s"),
