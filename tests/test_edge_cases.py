@@ -185,3 +185,19 @@ def test_catalog_tables_counted_by_name_pattern(spark):
     spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("green_tripdata_2020_ext")
     got = {r["table_id"]: r["row_count"] for r in table_row_counts(spark, "green_tripdata_2020%", "%ext").collect()}
     assert got == {"green_tripdata_2020_01": 2, "green_tripdata_2020_02": 1}
+
+
+def test_backfill_equals_monthly_merges_and_a_rerun_inserts_nothing(spark, sf0001):
+    from tripflow.sources.monthly import scan_monthly_files
+    from tripflow.workspace import new_run_dir
+    from tests.oracle import normalize
+
+    target = new_run_dir(spark, "backfill_test")
+    loads.backfill_into(spark, sf0001, target)
+    once = normalize(loads.read_merge_target(spark, target).collect())
+    loads.backfill_into(spark, sf0001, target)
+    assert normalize(loads.read_merge_target(spark, target).collect()) == once
+    stepwise = new_run_dir(spark, "monthly_steps")
+    for m in ["2024-01", "2024-02", "2024-03", "2024-04", "2024-05", "2024-06"]:
+        loads.merge_month(loads.with_row_hash(scan_monthly_files(spark, sf0001, "yellow", [m])), stepwise)
+    assert normalize(loads.read_merge_target(spark, stepwise).collect()) == once

@@ -158,17 +158,23 @@ def earliest_month_rows(hashed: DataFrame) -> DataFrame:
 
 def backfill_months(spark: SparkSession, root: str, first_month: str = "2024-01",
                     last_month: str = "2024-06") -> DataFrame:
-    """Job: load yellow months ``first_month..last_month`` into one merge
-    target with a single scan, keeping each id's earliest month, then run
-    the backfill again (it inserts nothing) and return the target."""
+    """Job: load yellow months ``first_month..last_month`` into a fresh merge
+    target and return it (see :func:`backfill_into`)."""
     target = new_run_dir(spark, "backfill_target")
-    months = months_between_labels(first_month, last_month)
-    source = earliest_month_rows(with_row_hash(scan_monthly_files(spark, root, "yellow", months)))
-    merge_month(source, target)
-    merge_month(source, target)
+    backfill_into(spark, root, target, first_month, last_month)
     return read_merge_target(spark, target)
 
 
+def backfill_into(spark: SparkSession, root: str, target: str, first_month: str = "2024-01",
+                  last_month: str = "2024-06") -> None:
+    """Backfill months into the merge target at ``target`` as one scan and
+    one insert-only merge, equal to merging the months one by one in order:
+    each id keeps its earliest month's rows. Running it again inserts
+    nothing."""
+    months = months_between_labels(first_month, last_month)
+    merge_month(earliest_month_rows(with_row_hash(scan_monthly_files(spark, root, "yellow", months))), target)
+
+
 # ---------------------------------------------------------------- CSV landing
 
 
