@@ -34,10 +34,17 @@ def test_date_range_reads_only_matching_partitions(spark, sf001):
     folder = f"{new_root()}/copy"
     copy = loads.partitioned_clustered_copy_to(spark, sf001, folder)
     df = loads.vendors_in_range(copy, datetime(2024, 3, 1), datetime(2024, 3, 15), loads.PARTITIONED_COPY_DATE)
-    text = plan(df)
-    filters = re.search(r"PartitionFilters: \[([^\]]*)\]", text).group(1)
-    assert re.search(r"dropoff_date#\d+ >= 2024-03-01", filters)
-    assert re.search(r"dropoff_date#\d+ <= 2024-03-15", filters)
+    # scan metadata is cut at 100 characters by default; show all of it
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        text = plan(df)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    found = re.search(r"PartitionFilters: \[([^\]]*)\]", text)
+    assert found, text
+    filters = found.group(1)
+    assert re.search(r"dropoff_date#\d+ >= 2024-03-01", filters), filters
+    assert re.search(r"dropoff_date#\d+ <= 2024-03-15", filters), filters
 
 
 def test_newest_copy_is_cut_before_the_shuffle(spark, sf001):
