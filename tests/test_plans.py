@@ -15,7 +15,14 @@ from tests.helpers import new_root
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan, with scan metadata (filters, schema) shown whole
+    rather than cut at 100 characters."""
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
@@ -34,12 +41,7 @@ def test_date_range_reads_only_matching_partitions(spark, sf001):
     folder = f"{new_root()}/copy"
     copy = loads.partitioned_clustered_copy_to(spark, sf001, folder)
     df = loads.vendors_in_range(copy, datetime(2024, 3, 1), datetime(2024, 3, 15), loads.PARTITIONED_COPY_DATE)
-    # scan metadata is cut at 100 characters by default; show all of it
-    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
-    try:
-        text = plan(df)
-    finally:
-        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    text = plan(df)
     found = re.search(r"PartitionFilters: \[([^\]]*)\]", text)
     assert found, text
     filters = found.group(1)
