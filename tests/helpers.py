@@ -45,7 +45,8 @@ def table(spark, root: str, name: str, rows, ddl: str) -> DataFrame:
 
 
 def yellow_row(**kw):
-    """A yellow trip row with neutral defaults; keyword arguments override."""
+    """A yellow trip row with neutral defaults; keyword arguments override.
+    The values are made up for the tests."""
     from datetime import datetime
 
     base = dict(
@@ -60,6 +61,7 @@ def yellow_row(**kw):
 
 
 def green_row(**kw):
+    """A green trip row made up for the tests; keyword arguments override."""
     from datetime import datetime
 
     base = dict(

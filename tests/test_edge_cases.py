@@ -94,7 +94,7 @@ def test_report_counts_trip_ids_but_sums_every_row(spark):
 
 
 def _zones(spark, root):
-    # zone 3 shares its name with zone 1; zone 4 has no trips
+    # made-up zones: zone 3 shares its name with zone 1; zone 4 has no trips
     return table(spark, root, "taxi_zones", [(1, "B", "Same", "x"), (2, "B", "Other", "x"), (3, "B", "Same", "x"),
                                             (4, "B", "Empty", "x")], ZONES_DDL)
 
@@ -131,6 +131,8 @@ def test_vendor_range_counts_only_the_first_instant_of_the_end_date(spark):
 def test_csv_load_keeps_extra_fields_and_fails_on_bad_numbers(spark):
     from tripflow.sources.files import external_csv_table
 
+    # made-up CSV rows: one with an extra trailing field, one with a corrupted total
+
     folder = new_root()
     header = ",".join(loads.YELLOW_CSV_SCHEMA.fieldNames())
     good = "1,2024-03-01 10:00:00,2024-03-01 10:10:00,1,1.5,1,N,1,2,1,7,0,0.5,1,0,1,10.5,0,EXTRA"
@@ -152,6 +154,7 @@ def _pages(spark, rows):
 
 
 def test_feed_stops_at_the_first_empty_page(spark):
+    # a feed record made up for the test
     rec = '{"vendor_name": "V", "Tip_Amt": 1.5, "Payment_Type": "Credit"}'
     pages = _pages(spark, [
         ("r1", 1, f"[{rec}, {rec}]"), ("r1", 2, f"[{rec}]"), ("r1", 3, "[]"), ("r1", 4, f"[{rec}]"),

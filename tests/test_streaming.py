@@ -19,6 +19,8 @@ BASE = datetime(2024, 6, 1)
 
 
 def _message(seconds: int, zone: int = 1) -> bytes:
+    """A green trip message made up for the tests, picked up ``seconds``
+    after BASE."""
     t = BASE + timedelta(seconds=seconds)
     return json.dumps({
         "lpep_pickup_datetime": t.strftime("%Y-%m-%d %H:%M:%S"),
@@ -69,6 +71,7 @@ def test_update_mode_revises_windows_within_the_allowed_lateness(spark):
 
 def test_restart_resumes_without_loss_or_repeats(spark):
     root = new_root()
+    # the second file holds a deliberately truncated message, made up for the test
     nxt = _land(spark, f"{root}/topic", [[1, 2], [b'{"lpep_pickup_datetime": "2024-06-01 00:00']])
     source = f"{root}/topic/*/*.parquet"
     first = decode_stream(spark, source, f"{root}/run")
