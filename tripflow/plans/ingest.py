@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.operators.checks import check_not_null, enforce, run_checks
 from tripflow.operators.projections import cast_or_keep, keep_schema_columns, normalize_names
@@ -59,15 +60,17 @@ def ingestion_checks(spark: SparkSession, table: DataFrame) -> DataFrame:
     return run_checks(spark, table, [check_not_null("pickup_datetime")], layer="ingestion")
 
 
-def load_ingestion(batch: DataFrame, target_path: str) -> None:
+def load_ingestion(batch: DataFrame, target_path: str) -> StructType:
     """Delete-and-insert by pickup month: the target's months that occur in
-    the batch are replaced by the batch's rows."""
-    delete_insert(batch.withColumn(MONTH_PARTITION, F.date_format("pickup_datetime", "yyyy-MM")),
-                  target_path, [MONTH_PARTITION])
+    the batch are replaced by the batch's rows. Returns the stored schema."""
+    rows = batch.withColumn(MONTH_PARTITION, F.date_format("pickup_datetime", "yyyy-MM"))
+    delete_insert(rows, target_path, [MONTH_PARTITION])
+    return rows.schema
 
 
-def read_ingestion(spark: SparkSession, target_path: str) -> DataFrame:
-    return spark.read.parquet(target_path).drop(MONTH_PARTITION).select(*CANONICAL_COLUMNS)
+def read_ingestion(spark: SparkSession, target_path: str, schema: StructType | None = None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(target_path).drop(MONTH_PARTITION).select(*CANONICAL_COLUMNS)
 
 
 def ingest_months(spark: SparkSession, root: str, target_path: str,
@@ -75,8 +78,8 @@ def ingest_months(spark: SparkSession, root: str, target_path: str,
                   months: Sequence[str] | None = None, check: bool = True) -> DataFrame:
     """Load the chosen months into the ingestion table at ``target_path`` and
     run its check; returns the table."""
-    load_ingestion(canonical_trips(spark, root, services, months), target_path)
-    table = read_ingestion(spark, target_path)
+    schema = load_ingestion(canonical_trips(spark, root, services, months), target_path)
+    table = read_ingestion(spark, target_path, schema)
     if check:
         enforce(ingestion_checks(spark, table))
     return table

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.functions.hashing import timestamp_text, trip_id, trip_id_skip_nulls
 from tripflow.functions.money import MONEY
@@ -106,14 +107,17 @@ def staging_checks(spark: SparkSession, table: DataFrame) -> DataFrame:
     )
 
 
-def load_staging(staged: DataFrame, target_path: str, start, end) -> None:
-    """Replace the days of ``[start, end)`` in the staging table."""
-    replace_time_interval(staged.withColumn(DAY_PARTITION, F.to_date("pickup_datetime")),
-                          target_path, DAY_PARTITION, start, end)
+def load_staging(staged: DataFrame, target_path: str, start, end) -> StructType:
+    """Replace the days of ``[start, end)`` in the staging table; returns
+    the stored schema."""
+    rows = staged.withColumn(DAY_PARTITION, F.to_date("pickup_datetime"))
+    replace_time_interval(rows, target_path, DAY_PARTITION, start, end)
+    return rows.schema
 
 
-def read_staging(spark: SparkSession, target_path: str) -> DataFrame:
-    return spark.read.parquet(target_path).select(*STAGED_COLUMNS)
+def read_staging(spark: SparkSession, target_path: str, schema: StructType | None = None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(target_path).select(*STAGED_COLUMNS)
 
 
 def stage_trips(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -123,8 +127,8 @@ def stage_trips(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT
     base = new_run_dir(spark, "stage")
     ingestion = ingest_months(spark, root, f"{base}/ingestion")
     staged = stage(ingestion, read_table(spark, root, PAYMENTS), start, end)
-    load_staging(staged, f"{base}/staging", start, end)
-    table = read_staging(spark, f"{base}/staging")
+    schema = load_staging(staged, f"{base}/staging", start, end)
+    table = read_staging(spark, f"{base}/staging", schema)
     enforce(staging_checks(spark, table))
     return table
 

@@ -20,15 +20,23 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from tripflow.functions.timefmt import wall_literal
 from tripflow.operators.joins import anti_join_new_rows
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet. With a
+    known ``schema`` (partition columns included) no footer is read to infer
+    it."""
     try:
-        return spark.read.parquet(path)
+        if schema is None:
+            return spark.read.parquet(path)
+        df = spark.read.schema(schema).parquet(path)
+        df.schema  # resolves the path now, so a missing table is caught here
+        return df
     except AnalysisException:
         return None
 
@@ -82,7 +90,7 @@ def replace_time_interval(new_rows: DataFrame, target_path: str, part_col: str,
     """
     spark = new_rows.sparkSession
     lo, hi = midnight(start).date(), midnight(end).date()
-    target = read_if_exists(spark, target_path)
+    target = read_if_exists(spark, target_path, new_rows.schema)
     stale: list = []
     rows = new_rows
     if target is not None and part_col in target.columns:
@@ -112,7 +120,7 @@ def replace_rows_in_interval(new_rows: DataFrame, target_path: str, col: str, lo
     first; an empty batch empties the interval.
     """
     spark = new_rows.sparkSession
-    target = read_if_exists(spark, target_path)
+    target = read_if_exists(spark, target_path, new_rows.schema)
     content = new_rows
     if target is not None:
         c = F.col(col)
