@@ -168,7 +168,8 @@ WHERE tpep_pickup_datetime BETWEEN TIMESTAMP '2024-03-15 00:00:00' AND TIMESTAMP
 """
 
 LONGEST_TRIP_HOURS_SQL = """
-SELECT max((epoch(date_trunc('second', tpep_dropoff_datetime)) - epoch(date_trunc('second', tpep_pickup_datetime))) / 3600.0)
+SELECT max(CAST(epoch(date_trunc('second', tpep_dropoff_datetime)) - epoch(date_trunc('second', tpep_pickup_datetime)) AS DOUBLE)
+           / CAST(3600 AS DOUBLE))
        AS longest_trip_hours
 FROM yellow_trips
 """

@@ -138,7 +138,7 @@ WITH e AS (SELECT 'green-trips' AS topic, "partition", "offset", pickup_datetime
 l AS (SELECT topic, "partition",
              greatest(coalesce(epoch_us(max(pickup_datetime) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_us(pickup_datetime), 0), 0)
-               / 1000000.0 AS lateness
+               / CAST(1000000 AS DOUBLE) AS lateness
       FROM e)
 SELECT topic, "partition", count(*) AS messages, count(*) FILTER (WHERE lateness > 5) AS late_over_5s,
        count(*) FILTER (WHERE lateness > 600) AS late_over_10min, max(lateness) AS max_lateness_seconds
