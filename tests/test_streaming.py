@@ -133,7 +133,7 @@ def test_session_windows_on_a_stream_emit_closed_sessions(spark):
     _land(spark, f"{root}/topic", [[0], [300, 601], [5000], [5001]])
     rows = decoded_green_trips(read_topic_stream(spark, f"{root}/topic/*/*.parquet", files_per_trigger=1))
     out = session_counts(with_event_time(rows, delay="5 seconds"), gap="5 minutes")
-    run_until_caught_up([append_files(out, f"{root}/sessions", f"{root}/ck")])
+    run_until_caught_up(spark, [append_files(out, f"{root}/sessions", f"{root}/ck")])
     got = {int((r["window_start"] - BASE).total_seconds()): r["trip_count"]
            for r in read_sink(spark, f"{root}/sessions", out.schema).collect()}
     assert got == {0: 2, 601: 1}
@@ -146,7 +146,7 @@ def _update_counts(spark, root, size="10 seconds", delay="5 seconds"):
     rows = decoded_green_trips(read_topic_stream(spark, f"{root}/topic/*/*.parquet", files_per_trigger=1))
     out = trip_counts(with_event_time(rows, delay=delay), size, keys=())
     sink = KeyedParquetSink(f"{root}/sink", ["window_start"], F.to_date("window_start"))
-    run_until_caught_up([for_each_batch(out, sink.upsert, f"{root}/ck")])
+    run_until_caught_up(spark, [for_each_batch(out, sink.upsert, f"{root}/ck")])
     return sink.read(spark)
 
 

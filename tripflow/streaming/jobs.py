@@ -58,7 +58,7 @@ def decode_stream(spark: SparkSession, source: str, base: str, kind: str = "gree
     columns = GREEN_COLUMNS if kind == "green" else RIDE_COLUMNS
     rows = decoded.where("decodable").select(*columns)
     bad = quarantine(decoded)
-    run_until_caught_up([
+    run_until_caught_up(spark, [
         append_files(rows, f"{base}/rows", f"{base}/_checkpoints/rows"),
         append_files(bad, f"{base}/quarantine", f"{base}/_checkpoints/quarantine"),
     ])
@@ -170,7 +170,7 @@ def long_trip_running_count(spark: SparkSession, root: str, threshold: float = 5
     def run():
         rows = decoded_green_trips(read_topic_stream(spark, topic_source(root)))
         counts = rows.where(F.col("trip_distance") > threshold).agg(F.count(F.lit(1)).alias("long_trips"))
-        run_until_caught_up([
+        run_until_caught_up(spark, [
             for_each_batch(counts, lambda df, _id: sink.replace(df), f"{base}/_checkpoint", mode="complete")
         ])
 
@@ -196,7 +196,7 @@ def upsert_windows(spark: SparkSession, root: str, base: str, kind: str, aggrega
     agg = aggregate(with_event_time(rows, delay=watermark)).select(*columns)
     sink = KeyedParquetSink(f"{base}/sink", keys, F.to_date("window_start"))
     for _ in range(2):
-        run_until_caught_up([for_each_batch(agg, sink.upsert, f"{base}/_checkpoint")])
+        run_until_caught_up(spark, [for_each_batch(agg, sink.upsert, f"{base}/_checkpoint")])
     out = sink.read(spark)
     return (out if out is not None else spark.createDataFrame([], agg.schema)).select(*columns)
 
@@ -362,7 +362,7 @@ def longest_session(spark: SparkSession, root: str, gap_seconds: int = SESSION_G
     sink = LongestSessionSink(base, gap_seconds)
     rows = decoded_green_trips(read_topic_stream(spark, topic_source(root)))
     for _ in range(2):
-        run_until_caught_up([for_each_batch(rows, sink.update, f"{base}/_checkpoint", mode="append")])
+        run_until_caught_up(spark, [for_each_batch(rows, sink.update, f"{base}/_checkpoint", mode="append")])
     out = sink.leader.read(spark)
     return out if out is not None else spark.createDataFrame(
         [], "PULocationID int, window_start timestamp_ntz, window_end timestamp_ntz, trip_count bigint")

@@ -45,7 +45,7 @@ def run_drop_late(spark: SparkSession, rows: DataFrame, base: str, size: str = "
     """Run :func:`drop_late_windows` into an append-only file sink; returns
     the windows emitted so far."""
     out = drop_late_windows(rows, size, delay)
-    run_until_caught_up([append_files(out, f"{base}/windows", f"{base}/_checkpoint")])
+    run_until_caught_up(spark, [append_files(out, f"{base}/windows", f"{base}/_checkpoint")])
     return read_sink(spark, f"{base}/windows", out.schema)
 
 
@@ -55,6 +55,6 @@ def run_correct_late(spark: SparkSession, rows: DataFrame, base: str, size: str
     returns the sink."""
     out = correct_late_windows(rows, size, delay, lateness)
     sink = KeyedParquetSink(f"{base}/windows", ["window_start"], F.to_date("window_start"))
-    run_until_caught_up([for_each_batch(out, sink.upsert, f"{base}/_checkpoint")])
+    run_until_caught_up(spark, [for_each_batch(out, sink.upsert, f"{base}/_checkpoint")])
     got = sink.read(spark)
     return (got if got is not None else spark.createDataFrame([], out.schema)).select(*COLUMNS)
