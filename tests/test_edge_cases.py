@@ -204,3 +204,12 @@ def test_backfill_equals_monthly_merges_and_a_rerun_inserts_nothing(spark, sf000
     for m in ["2024-01", "2024-02", "2024-03", "2024-04", "2024-05", "2024-06"]:
         loads.merge_month(loads.with_row_hash(scan_monthly_files(spark, sf0001, "yellow", [m])), stepwise)
     assert normalize(loads.read_merge_target(spark, stepwise).collect()) == once
+
+
+def test_months_touched_by_an_interval():
+    from tripflow.plans.pipeline import months_touched
+
+    assert months_touched(datetime(2024, 1, 1), datetime(2024, 7, 1)) == [
+        "2024-01", "2024-02", "2024-03", "2024-04", "2024-05", "2024-06"]
+    assert months_touched(datetime(2024, 1, 15), datetime(2024, 2, 2)) == ["2024-01", "2024-02"]
+    assert months_touched(datetime(2023, 12, 1), datetime(2024, 1, 1)) == ["2023-12"]
