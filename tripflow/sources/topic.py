@@ -19,6 +19,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tripflow.tables import spread_small_scan
+
 TOPIC_SCHEMA = StructType(
     [
         StructField("topic", StringType()),
@@ -34,8 +36,9 @@ RIDES = "rides"
 
 
 def read_topic(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
-    """Batch read of landed messages (Parquet files of the topic schema)."""
-    df = spark.read.schema(TOPIC_SCHEMA).parquet(path)
+    """Batch read of landed messages (Parquet files of the topic schema).
+    A scan with fewer splits than cores is spread before decoding."""
+    df = spread_small_scan(spark.read.schema(TOPIC_SCHEMA).parquet(path))
     return df.where(F.col("topic") == topic) if topic else df
 
 
