@@ -12,7 +12,7 @@ from tripflow.plans.fhv import fhv_checks, stage_fhv_frame
 from tripflow.plans.ingest import canonical_trips, ingestion_checks
 from tripflow.plans.reports import daily_report, report_checks
 from tripflow.plans.reference_sql import CANONICAL_TRIPS_SQL, STAGED_TRIPS_SQL
-from tripflow.plans.staging import TRIP_KEY, staged_trips, staging_checks
+from tripflow.plans.staging import TRIP_KEY, stage, staging_checks
 from tripflow.sources.monthly import file_month
 from tripflow.tables import DROPOFF_COLUMN, FHV, PAYMENTS, PICKUP_COLUMN, TRIP_TABLES, read_table
 
@@ -112,9 +112,10 @@ def trip_table_checks(spark: SparkSession, root: str) -> DataFrame:
     """The declared checks of every layer, reported (not enforced): one row
     per layer, check and column."""
     payments = read_table(spark, root, PAYMENTS)
-    staged = staged_trips(spark, root)
+    canonical = canonical_trips(spark, root)
+    staged = stage(canonical, payments)
     parts = [
-        ingestion_checks(spark, canonical_trips(spark, root)),
+        ingestion_checks(spark, canonical),
         run_checks(spark, payments, [check_not_null("payment_type_id"), check_unique("payment_type_id"),
                                      check_not_null("payment_type_name")], layer="payment_lookup"),
         staging_checks(spark, staged),
