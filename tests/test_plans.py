@@ -54,3 +54,21 @@ def test_newest_copy_is_cut_before_the_shuffle(spark, sf001):
     # a partial window group limit runs on the map side of the exchange
     assert text.count("WindowGroupLimit") >= 2
     assert "BroadcastHashJoin" in text
+
+
+def test_partitioned_copy_files_hold_one_date_sorted_by_vendor(spark, sf001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    folder = f"{new_root()}/copy"
+    loads.partitioned_clustered_copy_to(spark, sf001, folder)
+    files = glob.glob(f"{folder}/dropoff_date=*/*.parquet")
+    assert files
+    for path in files:
+        vendors = pq.read_table(path, columns=["VendorID"]).column(0).to_pylist()
+        nulls = sum(v is None for v in vendors)
+        # nulls sort first, then vendors ascending
+        assert all(v is None for v in vendors[:nulls])
+        rest = vendors[nulls:]
+        assert rest == sorted(rest)
