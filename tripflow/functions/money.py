@@ -18,6 +18,7 @@ def _col(c: Column | str) -> Column:
 
 
 def as_money(x: Column | str) -> Column:
+    """The value as ``DECIMAL(38, 9)``."""
     return _col(x).cast(MONEY)
 
 

@@ -22,6 +22,7 @@ def count_distinct(df: DataFrame, col: str, alias: str | None = None) -> DataFra
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct combinations of ``columns`` (``SELECT DISTINCT``)."""
     return df.select(*columns).distinct()
 
 
@@ -31,6 +32,7 @@ def aggregate_all(df: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
 
 
 def aggregate_by(df: DataFrame, keys: Sequence[str | Column], measures: Mapping[str, Column]) -> DataFrame:
+    """Grouped aggregates: ``measures`` per combination of ``keys``."""
     return df.groupBy(*keys).agg(*[m.alias(name) for name, m in measures.items()])
 
 
@@ -42,6 +44,7 @@ def conditional_share(df: DataFrame, predicate: Column, alias: str = "share") ->
 
 
 def time_span(df: DataFrame, ts: Column | str, first: str = "first", last: str = "last") -> DataFrame:
+    """Earliest and latest value of ``ts``."""
     col = F.col(ts) if isinstance(ts, str) else ts
     return df.agg(F.min(col).alias(first), F.max(col).alias(last))
 

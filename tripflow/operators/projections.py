@@ -26,6 +26,7 @@ CANONICAL_NAMES = {
 
 
 def project(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
+    """Select columns, aliases or expressions."""
     return df.select(*columns)
 
 
@@ -137,10 +138,12 @@ def filter_between(df: DataFrame, col: str, low, high) -> DataFrame:
 
 
 def filter_compare(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Keep rows meeting a comparison predicate."""
     return df.where(predicate)
 
 
 def filter_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop rows missing any of ``columns``."""
     cond = F.lit(True)
     for c in columns:
         cond = cond & F.col(c).isNotNull()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 
 def sort_rows(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """Total ascending order by ``keys``."""
     return df.orderBy(*keys)
 
 

@@ -28,6 +28,7 @@ def feed_records_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_total_tips(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of the feed records' tips (NULL ignored), summed exactly."""
     return feed_records(spark, root).agg(exact_sum_double("tip_amt").alias("total_tips"))
 
 

@@ -26,6 +26,7 @@ def stage_fhv_frame(raw: DataFrame) -> DataFrame:
 
 
 def fhv_checks(spark: SparkSession, staged: DataFrame) -> DataFrame:
+    """The for-hire staging checks: base and pickup time present."""
     return run_checks(spark, staged, [check_not_null("dispatching_base_num"), check_not_null("pickup_datetime")],
                       layer="fhv_staging")
 

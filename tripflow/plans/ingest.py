@@ -57,6 +57,7 @@ def canonical_trips(spark: SparkSession, root: str, services: Sequence[str] = DE
 
 
 def ingestion_checks(spark: SparkSession, table: DataFrame) -> DataFrame:
+    """The ingestion check: pickup time present."""
     return run_checks(spark, table, [check_not_null("pickup_datetime")], layer="ingestion")
 
 
@@ -69,6 +70,7 @@ def load_ingestion(batch: DataFrame, target_path: str) -> StructType:
 
 
 def read_ingestion(spark: SparkSession, target_path: str, schema: StructType | None = None) -> DataFrame:
+    """The ingestion table at ``target_path`` in canonical column order."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(target_path).drop(MONTH_PARTITION).select(*CANONICAL_COLUMNS)
 

@@ -81,6 +81,7 @@ YELLOW_CSV_SCHEMA = StructType(
 
 
 def month_rows(spark: SparkSession, root: str, service: str, month: str) -> DataFrame:
+    """Rows of one service's monthly file for ``month``."""
     return scan_monthly_files(spark, root, service, [month])
 
 
@@ -131,6 +132,7 @@ def merge_month(source: DataFrame, target_path: str) -> None:
 
 
 def read_merge_target(spark: SparkSession, target_path: str) -> DataFrame:
+    """The merge target without its partition column."""
     return spark.read.parquet(target_path).drop(MERGE_PARTITION)
 
 
@@ -235,6 +237,7 @@ PARTITIONED_COPY_DATE = "dropoff_date"
 
 
 def partitioned_clustered_copy_to(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Write the yellow trips partitioned by drop-off date into ``folder`` and read the copy back."""
     yellow = read_table(spark, root, YELLOW)
     write_partitioned_clustered(yellow, folder, "tpep_dropoff_datetime", ["VendorID"], PARTITIONED_COPY_DATE)
     schema = StructType(yellow.schema.fields + [StructField(PARTITIONED_COPY_DATE, DateType())])

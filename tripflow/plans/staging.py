@@ -99,6 +99,7 @@ def staged_trips(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAUL
 
 
 def staging_checks(spark: SparkSession, table: DataFrame) -> DataFrame:
+    """The staging checks: trip id present, total not negative, no repeated trip id."""
     return run_checks(
         spark,
         table,
@@ -116,6 +117,7 @@ def load_staging(staged: DataFrame, target_path: str, start, end) -> StructType:
 
 
 def read_staging(spark: SparkSession, target_path: str, schema: StructType | None = None) -> DataFrame:
+    """The staging table at ``target_path`` in staged column order."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(target_path).select(*STAGED_COLUMNS)
 

@@ -70,6 +70,7 @@ def delete_insert(batch: DataFrame, target_path: str, partition_by: Sequence[str
 
 
 def midnight(v) -> datetime:
+    """``v`` as a datetime, checked to be a midnight."""
     if isinstance(v, str):
         v = datetime.fromisoformat(v)
     if isinstance(v, date) and not isinstance(v, datetime):

@@ -74,6 +74,7 @@ def rides(messages: DataFrame) -> DataFrame:
 
 
 def decoded_rides(messages: DataFrame) -> DataFrame:
+    """Typed rows of the decodable ride messages."""
     return rides(messages).where("decodable").select(*RIDE_COLUMNS)
 
 

@@ -44,6 +44,7 @@ def topic_source(root: str) -> str:
 
 
 def topic_batch(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
+    """The landed topic table of ``root``, optionally one topic, as a batch frame."""
     return read_topic(spark, table_path(root, TOPIC), topic)
 
 

@@ -62,6 +62,7 @@ def append_files(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
 
 def for_each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                    mode: str = "update") -> DataStreamWriter:
+    """Hand every micro-batch to ``fn`` (with its id) under a checkpoint."""
     return df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).outputMode(mode)
 
 

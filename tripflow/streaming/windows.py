@@ -27,6 +27,7 @@ def with_event_time(df: DataFrame, ts: str = "pickup_datetime", delay: str | Non
 
 
 def window_bounds(w: Column | None = None) -> list[Column]:
+    """Window start and end as wall times."""
     w = F.col("window") if w is None else w
     return [instant_to_wall(w["start"]).alias("window_start"), instant_to_wall(w["end"]).alias("window_end")]
 
@@ -49,15 +50,18 @@ def exact_tip_total(col: str = "tip_amount") -> Column:
 
 
 def trip_counts(df: DataFrame, size: str, keys: Sequence[str] = ("PULocationID",), slide: str | None = None) -> DataFrame:
+    """Rows per window (and ``keys``) as ``num_trips``."""
     return windowed(df, size, slide, keys)
 
 
 def tip_totals(df: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Exact tip total per window as ``total_tips``."""
     out = windowed(df, size, measures={"total_tips": exact_tip_total()})
     return out.withColumn("total_tips", F.col("total_tips").cast("double"))
 
 
 def revenue_totals(df: DataFrame, size: str = "1 hour", keys: Sequence[str] = ("PULocationID",)) -> DataFrame:
+    """Trips and exact revenue per window and ``keys``."""
     out = windowed(df, size, keys=keys, measures={
         "num_trips": F.count(F.lit(1)),
         "total_revenue": F.sum(F.col("total_amount").cast(MONEY)),
