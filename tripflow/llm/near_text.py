@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tripflow.llm.components import components
@@ -67,21 +68,22 @@ def set_prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     """Per document the size and digest of its shingle set, and the set's
     prefix with a digest of it. Sets without shingles all differ."""
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for key, text in zip(batch.iloc[:, 0], batch.iloc[:, 1]):
-                items = shingles(text)
-                prefix = items[np.argsort(levels[(items % np.uint64(CELLS)).astype(np.int64)], kind="stable")]
-                prefix = prefix[: len(items) // 4 + 1].view(np.int64)
-                content = items.tobytes() if len(items) else str(key).encode()
-                found.append((key, len(items), xxh3_128_digest(content), xxh3_64_intdigest(prefix.tobytes()) >> 1, prefix))
-            yield pd.DataFrame(found, columns=["doc_id", "size", "digest", "prefix_digest", "prefix"]).astype({"doc_id": "Int64"})
+    @F.pandas_udf("size long, digest binary, prefix_digest long, prefix array<long>")
+    def describe(texts: pd.Series) -> pd.DataFrame:
+        found = []
+        for text in texts:
+            items = shingles(text)
+            prefix = items[np.argsort(levels[(items % np.uint64(CELLS)).astype(np.int64)], kind="stable")]
+            prefix = prefix[: len(items) // 4 + 1].view(np.int64)
+            found.append((len(items), xxh3_128_digest(items.tobytes()), xxh3_64_intdigest(prefix.tobytes()) >> 1, prefix))
+        return pd.DataFrame(found, columns=["size", "digest", "prefix_digest", "prefix"])
 
-    return docs.mapInPandas(describe, "doc_id long, size long, digest binary, prefix_digest long, prefix array<long>")
+    own = F.col("doc_id").cast("string").cast("binary")
+    described = docs.select("doc_id", describe.asNondeterministic()("text").alias("x")).select("doc_id", "x.*")
+    return described.withColumn("digest", F.when(F.col("size") > 0, F.col("digest")).otherwise(own))
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _texts_alike(left: pd.Series, right: pd.Series) -> pd.Series:
     known = lru_cache(8)(shingles)
     return pd.Series([alike(known(a), known(b)) for a, b in zip(left, right)], dtype=bool)

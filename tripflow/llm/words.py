@@ -13,7 +13,7 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 # Characters handled together: bounds what a task holds besides its batch.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 22
 
 
 def word_hashes(data: bytes) -> np.ndarray:
@@ -67,12 +67,15 @@ class WordMemo:
         """Make sure every word of ``texts`` has a value."""
         words = set().union(*texts)
         fresh = list(words - self.rows.keys())
-        if self.rows and len(self.rows) + len(fresh) > self.limit:
-            self.rows, self.values, fresh = {}, None, list(words)
-        if fresh or self.values is None:
-            values = self.compute(fresh)
-            self.rows.update(zip(fresh, range(len(self.rows), len(self.rows) + len(fresh))))
-            self.values = values if self.values is None else np.concatenate([self.values, values])
+        if self.values is None or len(self.rows) + len(fresh) > len(self.values):
+            self.rows, fresh = {}, list(words)
+            self.values = None
+        found = self.compute(fresh)
+        if self.values is None:
+            self.values = np.empty((max(self.limit, len(fresh)), *found.shape[1:]), found.dtype)
+        start = len(self.rows)
+        self.values[start : start + len(fresh)] = found
+        self.rows.update(zip(fresh, range(start, start + len(fresh))))
 
     def of(self, words: list[str]) -> np.ndarray:
         """Values of learned words, one row per word."""
