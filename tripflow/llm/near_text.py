@@ -23,14 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from tripflow.llm.bloom import BITS_PER_KEY, build_bloom
 from tripflow.llm.components import components
-from tripflow.llm.shingles import alike, shingles
+from tripflow.llm.shingles import alike, may_be_alike, outline, shingles
 from tripflow.llm.storage import read, stored
 from tripflow.llm.words import slices
 
 # Cells of the frequency sketch: its size is fixed, whatever the input.
 CELLS = 1 << 20
 CHUNK = 1 << 14
+# Most bits of the filter that picks texts to compare: one MiB.
+FILTER_BITS = 1 << 23
 
 
 def frequency_levels(texts: DataFrame) -> np.ndarray:
@@ -66,17 +69,17 @@ def frequency_levels(texts: DataFrame) -> np.ndarray:
 
 def set_prefixes(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     """Per document the size and digest of its shingle set, and the set's
-    prefix with a digest of it. Sets without shingles all differ."""
+    prefix with a digest of it, and the set's outline. Sets without shingles all differ."""
 
-    @F.pandas_udf("size long, digest binary, prefix_digest long, prefix array<long>")
+    @F.pandas_udf("size long, digest binary, prefix_digest long, prefix array<long>, outline binary")
     def describe(texts: pd.Series) -> pd.DataFrame:
         found = []
         for text in texts:
             items = shingles(text)
             prefix = items[np.argsort(levels[(items % np.uint64(CELLS)).astype(np.int64)], kind="stable")]
             prefix = prefix[: len(items) // 4 + 1].view(np.int64)
-            found.append((len(items), xxh3_128_digest(items.tobytes()), xxh3_64_intdigest(prefix.tobytes()) >> 1, prefix))
-        return pd.DataFrame(found, columns=["size", "digest", "prefix_digest", "prefix"])
+            found.append((len(items), xxh3_128_digest(items.tobytes()), xxh3_64_intdigest(prefix.tobytes()) >> 1, prefix, outline(items)))
+        return pd.DataFrame(found, columns=["size", "digest", "prefix_digest", "prefix", "outline"])
 
     own = F.col("doc_id").cast("string").cast("binary")
     described = docs.select("doc_id", describe.asNondeterministic()("text").alias("x")).select("doc_id", "x.*")
@@ -89,13 +92,26 @@ def _texts_alike(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([alike(known(a), known(b)) for a, b in zip(left, right)], dtype=bool)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Keep the pairs (a, b) of documents whose whole sets are alike."""
-    pairs = stored(pairs.distinct(), "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.join(ids, "doc_id", "left_semi"), "texts")
+@F.pandas_udf(BooleanType())
+def _outlines_alike(size_a: pd.Series, outline_a: pd.Series, size_b: pd.Series, outline_b: pd.Series) -> pd.Series:
+    return pd.Series(list(map(may_be_alike, size_a, outline_a, size_b, outline_b)), dtype=bool)
+
+
+def _verified(pairs: DataFrame, described: DataFrame, docs: DataFrame) -> DataFrame:
+    """Keep the pairs (a, b) of documents whose whole sets are alike.
+
+    Outlines rule out most pairs, so few texts have to move. A filter of
+    bounded size drops the other texts before the joins.
+    """
+    brief = described.select("doc_id", "size", "outline")
+    left, right = brief.toDF("a", "size_a", "outline_a"), brief.toDF("b", "size_b", "outline_b")
+    near = pairs.distinct().join(left, "a").join(right, "b").where(_outlines_alike("size_a", "outline_a", "size_b", "outline_b"))
+    near = stored(near.select("a", "b"), "pairs")
+    ids = near.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    wanted = build_bloom(ids, min(FILTER_BITS, max(64, 2 * BITS_PER_KEY * near.count())))
+    texts = docs.where(wanted.has(F.col("doc_id")))
     left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-    return stored(pairs.join(left, "a").join(right, "b").where(_texts_alike("text_a", "text_b")).select("a", "b"), "links")
+    return stored(near.join(left, "a").join(right, "b").where(_texts_alike("text_a", "text_b")).select("a", "b"), "links")
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -119,11 +135,11 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     leading = shared.where("leader.group_id != group_id and size <= leader.most and leader.size <= most")
     first = leading.select(F.col("leader.group_id").alias("a"), "group_id").distinct().join(members, "group_id").select("a", F.col("set_id").alias("b"))
     inside = members.where("set_id != group_id").select(F.col("group_id").alias("a"), F.col("set_id").alias("b"))
-    links = _verified(first.unionByName(inside), docs)
+    links = _verified(first.unionByName(inside), described, docs)
 
     known = components(links)
     placed = stored(members.join(known, members["set_id"] == known["id"], "left").select("set_id", "group_id", F.coalesce("component", "set_id").alias("component")), "placed")
-    links = links.unionByName(_verified(_open_pairs(shared, placed), docs))
+    links = links.unionByName(_verified(_open_pairs(shared, placed), described, docs))
     known = components(links)
     return (described.select("doc_id", "size", "digest").join(sets.select("size", "digest", "set_id"), ["size", "digest"], "left")
             .join(known, F.col("set_id") == F.col("id"), "left")
@@ -138,7 +154,7 @@ def _shared_postings(described: DataFrame, members: DataFrame) -> DataFrame:
     need 3/7 of both sizes in common. ``leader`` is the roomiest place.
     """
     leaders = members.select(F.col("group_id").alias("doc_id")).distinct()
-    places = described.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
+    places = described.select("doc_id", "size", "prefix").join(leaders, "doc_id", "left_semi").select(
         F.col("doc_id").alias("group_id"), "size", F.posexplode("prefix").alias("place", "shingle"))
     places = places.select("shingle", "group_id", "size", F.expr("(4 * size - 7 * place) div 3").alias("most"))
     order = Window.partitionBy("shingle").orderBy(F.desc(F.col("most") / F.col("size")), "group_id")

@@ -9,11 +9,10 @@ stops it tells exactly whether it is listed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.bloom import BITS_PER_KEY, Bloom, build_bloom
 from tripflow.llm.storage import read, stored
 
 # Rules of the production filter: host and path, and what befalls them.
@@ -23,53 +22,21 @@ SELECT * FROM VALUES
 AS rules(rule, verdict)
 """
 DEFAULT_VERDICT = "allow"
-BITS_PER_KEY = 10
-HASHES = 3
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-@dataclass(frozen=True)
-class Bloom:
-    """One level: a bitmap of ``size`` bits. It takes about ``BITS_PER_KEY``
-    bits per key, so it is broadcast with a size known from the key count."""
-
-    bitmap: bytes
-    size: int
-    level: int
-
-    def has(self, key: Column) -> Column:
-        found = F.lit(True)
-        for place in _places(key, self.size, self.level):
-            byte = F.conv(F.hex(F.substring(F.lit(self.bitmap), (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-            found = found & (F.getbit(byte, (place % 8).cast("int")) == 1)
-        return found
-
-
-def _places(key: Column, size: int, level: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(F.lit(level * HASHES + i), key), F.lit(size)) for i in range(HASHES)]
-
-
-def _bloom(keys: DataFrame, count: int, level: int, bits_per_key: int) -> Bloom:
-    size = max(64, bits_per_key * count)
-    places = keys.select(F.explode(F.array(*_places(F.col("key"), size, level))).alias("place"))
-    # Spark's bitmaps count from 1 and cover 32768 places each
-    part = F.bitmap_bucket_number(F.col("place") + 1)
-    rows = places.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("place") + 1)).alias("bits")).collect()
-    parts = {row["part"]: bytes(row["bits"]) for row in rows}
-    return Bloom(b"".join(parts.get(i + 1, bytes(4096)) for i in range(-(-size // 32768))), size, level)
-
-
 def build_cascade(listed: DataFrame, universe: DataFrame, bits_per_key: int = BITS_PER_KEY) -> list[Bloom]:
     """Levels that tell the ``listed`` keys from all others in ``universe``.
 
     Both have one string column ``key``; nulls and repeats are ignored. With
-    nothing listed there are no levels, and nothing is found.
+    nothing listed there are no levels, and nothing is found. A level takes
+    about ``bits_per_key`` bits per key.
     """
     inside = stored(listed.where("key is not null").distinct(), "cascade")
     outside = universe.where("key is not null").distinct().join(inside, "key", "left_anti")
     levels: list[Bloom] = []
     while count := inside.count():
-        levels.append(_bloom(inside, count, len(levels), bits_per_key))
+        levels.append(build_bloom(inside, max(64, bits_per_key * count), len(levels)))
         inside, outside = stored(outside.where(levels[-1].has(F.col("key"))), "cascade"), inside
     return levels
 
