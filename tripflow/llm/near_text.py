@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,8 @@ from tripflow.llm.storage import read, stored
 from tripflow.llm.words import slices
 
 # Cells of the frequency sketch: its size is fixed, whatever the input.
-CELLS = 1 << 20
-CHUNK = 1 << 14
+CELLS = 1 << 22
+CHUNK = 1 << 16
 # Most bits of the filter that picks texts to compare: one MiB.
 FILTER_BITS = 1 << 23
 
@@ -44,25 +45,25 @@ def frequency_levels(texts: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cells = np.zeros(CELLS, np.int64)
+        cells = np.zeros(CELLS, np.uint32)
         for batch in batches:
             for part in slices(batch.iloc[:, 0]):
                 found = np.concatenate([shingles(text) for text in part])
-                cells += np.bincount((found % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        yield pd.DataFrame({"chunk": range(CELLS // CHUNK), "cells": [x.tobytes() for x in cells.astype(np.uint32).reshape(-1, CHUNK)]})
+                cells += np.bincount((found % np.uint64(CELLS)).astype(np.int64), minlength=CELLS).astype(np.uint32)
+        yield pd.DataFrame({"chunk": range(CELLS // CHUNK), "cells": [compress(x.tobytes(), 1) for x in cells.reshape(-1, CHUNK)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, cells in zip(batch["chunk"], batch["cells"]):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(cells, np.uint32).astype(np.int64)
-        yield pd.DataFrame({"chunk": sums.keys(), "cells": [x.tobytes() for x in sums.values()]})
+                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(decompress(cells), np.uint32).astype(np.int64)
+        yield pd.DataFrame({"chunk": sums.keys(), "cells": [compress(x.tobytes(), 1) for x in sums.values()]})
 
     schema = "chunk int, cells binary"
     rows = texts.mapInPandas(count, schema).repartition("chunk").mapInPandas(add, schema).collect()
     cells = np.zeros((CELLS // CHUNK, CHUNK))
     for row in rows:
-        cells[row["chunk"]] = np.frombuffer(row["cells"], np.int64)
+        cells[row["chunk"]] = np.frombuffer(decompress(row["cells"]), np.int64)
     usual = cells.mean() + 6 * np.sqrt(cells.mean()) + 8
     return np.ceil(np.log2(np.maximum(cells.ravel() / usual, 1))).astype(np.uint8)
 

@@ -63,7 +63,7 @@ class Segmenter:
             self.spelling[i] = piece.encode()
         for b, i in enumerate(vocabulary.byte_ids):
             self.spelling[i] = bytes([b])
-        self.n_best = lru_cache(50_000)(self.search)
+        self.n_best = lru_cache(10_000)(self.search)
 
     def decode(self, ids: list[int]) -> str:
         """Text of a sequence of identifiers."""
@@ -161,7 +161,7 @@ def split_words(text: str) -> list[str]:
 class CutMemo(WordMemo):
     """Remembers the best cuts of words, their identifiers in one array."""
 
-    def __init__(self, segmenter: Segmenter, limit: int = 400_000):
+    def __init__(self, segmenter: Segmenter, limit: int = 250_000):
         super().__init__(self._cut, limit)
         self.segmenter, self.flat, self.used = segmenter, np.empty(0, np.int32), 0
 
@@ -216,8 +216,8 @@ def encode(text: Column | str, vocabulary: Vocabulary, n_best: int = N_BEST) ->
         segmenter = Segmenter(vocabulary)
         memo = CutMemo(segmenter)
         for texts in batches:
-            found = []
-            for part in slices(texts):
+            for part in slices(texts, 1 << 21):
+                found = []
                 split = [split_words(text) for text in part]
                 memo.learn(split)
                 for text, words in zip(part, split):
@@ -228,7 +228,7 @@ def encode(text: Column | str, vocabulary: Vocabulary, n_best: int = N_BEST) ->
                     ids = memo.ids(cuts)
                     alternatives = text_alternatives(segmenter, words, cuts, ids, n_best) if n_best > 1 else []
                     found.append((ids, float(cuts[:, SCORE].sum()), alternatives, segmenter.decode(ids.tolist()) == text))
-            yield pd.DataFrame(found, columns=["ids", "score", "alternatives", "restored"])
+                yield pd.DataFrame(found, columns=["ids", "score", "alternatives", "restored"])
 
     return cut.asNondeterministic()(text)  # so that reading several fields doesn't repeat the work
 
