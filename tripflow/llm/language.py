@@ -51,27 +51,27 @@ def runs(text: str) -> list[str]:
     return words
 
 
-def forward(index: PieceIndex, codes: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, list]:
-    """Probability of each word's beginnings, over all segmentations, and the
-    lattice's edges. Axes: end, word, language."""
+def forward(index: PieceIndex, codes: np.ndarray, chances: np.ndarray, edges: list | None = None) -> np.ndarray:
+    """Probability of each word's beginnings, over all segmentations, by
+    end, word and language. ``edges`` collects the lattice's edges."""
     total = np.zeros((codes.shape[1] + 1, len(codes), chances.shape[1]))
     total[0] = 1
-    edges = []
     for start, end, pieces in index.edges(codes):
         hit = np.flatnonzero((pieces < index.none) | (start == end - 1))
         gain = chances[pieces[hit]]
         if start == end - 1:
             gain = np.maximum(gain, UNSEEN)
         total[end, hit] += total[start, hit] * gain
-        edges.append((start, end, hit, pieces[hit], gain))
-    return total, edges
+        if edges is not None:
+            edges.append((start, end, hit, pieces[hit], gain))
+    return total
 
 
 def log_likelihoods(words: list[str], index: PieceIndex, chances: np.ndarray) -> np.ndarray:
     """Log-probability of each word in each language."""
     out = np.zeros((len(words), chances.shape[1]))
     for at, codes in by_length(words):
-        out[at] = np.log(forward(index, codes, chances)[0][-1])
+        out[at] = np.log(forward(index, codes, chances)[-1])
     return out
 
 
@@ -80,7 +80,8 @@ def expected_pieces(words: list[str], times: np.ndarray, index: PieceIndex, chan
     one language's ``chances``."""
     counts = np.zeros(index.none + 1)
     for at, codes in by_length(words):
-        total, edges = forward(index, codes, chances)
+        edges: list = []
+        total = forward(index, codes, chances, edges)
         after = np.zeros_like(total)
         after[-1] = (times[at] / total[-1, :, 0])[:, None]
         for start, end, hit, pieces, gain in reversed(edges):

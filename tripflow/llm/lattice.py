@@ -57,7 +57,7 @@ class PieceIndex:
                 yield start, end, self.find(rolling[start])
 
 
-def by_length(words: list[str], rows: int = 1 << 14) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def by_length(words: list[str], rows: int = 1 << 12) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield positions and code point matrices of words of equal length."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(lengths, kind="stable")
