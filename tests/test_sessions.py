@@ -53,3 +53,13 @@ def test_sessions_single_event_and_duplicates(spark):
     df = spark.createDataFrame(rows, "zone int, ts timestamp_ntz")
     got = {(r[0], r[1], r[2], r[3]) for r in gap_sessions(df, "zone", "ts", 300).collect()}
     assert got == {(7, t, t + timedelta(minutes=5), 2), (8, t, t + timedelta(minutes=5), 1)}
+
+
+def test_every_event_is_counted_once_over_many_tasks(spark):
+    # zone 0 holds half of the events; the result is used twice in one query
+    events = spark.range(400_000, numPartitions=12).selectExpr(
+        "cast(if(id % 2 = 0, 0, id % 97) as int) AS zone",
+        "TIMESTAMP_NTZ'2024-06-01 00:00:00' + make_dt_interval(0, 0, 0, pmod(xxhash64(id), 20000000)) AS ts")
+    sessions = gap_sessions(events, "zone", "ts", 300)
+    both = sessions.unionByName(sessions)
+    assert both.selectExpr("sum(trip_count)").first()[0] == 800_000

@@ -3,110 +3,36 @@
 Events of one key form a session while each gap to the next event is at
 most ``gap``; a gap of exactly ``gap`` joins, a longer one splits.
 
-Spark's ``session_window`` sends every event of a key to one task. Here the
-events are range-partitioned on (key, time) instead, so a key holding a third
-of all rows is spread over many tasks in time order. Each task folds its
-sorted slice into sessions (vectorized, in pandas), and only the first and
-last session of each slice, at most two rows per task, are stitched across
-slice boundaries. Inputs may be single events or already-formed sessions
-(intervals with counts), which lets a stream merge new events into stored
-sessions with the same code.
+Spark's ``session_window`` sends every event of a key to one task. Here a
+key's events are cut at fixed times, so a key holding a third of all rows is
+spread over many tasks. What a slice needs from earlier ones, the latest end
+and the number of sessions begun, comes from one row per key and slice.
+Inputs may be single events or already-formed sessions (intervals with
+counts), which lets a stream merge new events into stored sessions with the
+same code.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tripflow.functions.timefmt import epoch_micros
 
 _MICROS = 1_000_000
+# Length of the time slices a key's events are cut into.
+SLICE_SECONDS = 3600
 
-# The fold below runs in executor Python workers; ship this module's code by
-# value so the workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _slice_schema(key_type) -> StructType:
-    return StructType(
-        [
-            StructField("k", key_type),
-            StructField("s", LongType()),
-            StructField("e", LongType()),
-            StructField("n", LongType()),
-            StructField("slice", LongType()),
-            StructField("edge", BooleanType()),
-        ]
-    )
-
-
-def _fold_slices(gap: int):
-    """Fold each sorted slice of (k, s, e, n) rows into sessions; the first
-    and last session of the slice are flagged as edges."""
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ctx = TaskContext.get()
-        slice_id = ctx.partitionId() if ctx is not None else 0
-        carry = None  # open session: (k, knull, s, e, n)
-        out: list[tuple] = []
-        emitted = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            knull = pdf["k"].isna().to_numpy()
-            kvals = pdf["k"].to_numpy(dtype=object)
-            s = pdf["s"].to_numpy(dtype=np.int64)
-            e = pdf["e"].to_numpy(dtype=np.int64)
-            n = pdf["n"].to_numpy(dtype=np.int64)
-            m = len(pdf)
-            same_key = np.zeros(m, dtype=bool)
-            same_key[1:] = (knull[1:] == knull[:-1]) & (knull[1:] | (kvals[1:] == kvals[:-1]))
-            # latest end so far within each run of one key
-            run_max = pd.Series(e).groupby(np.cumsum(~same_key)).cummax().to_numpy()
-            new = np.ones(m, dtype=bool)
-            new[1:] = ~same_key[1:] | (s[1:] - run_max[:-1] > gap)
-            cont = carry is not None and bool(knull[0] == carry[1]) and (
-                bool(knull[0]) or kvals[0] == carry[0]) and s[0] - carry[3] <= gap
-            sid = np.cumsum(new)
-            g = pd.DataFrame({"sid": sid, "s": s, "e": e, "n": n}).groupby("sid", sort=True).agg(
-                s=("s", "min"), e=("e", "max"), n=("n", "sum"))
-            heads = np.flatnonzero(new)
-            sessions = list(zip(kvals[heads], knull[heads], g["s"].to_numpy(),
-                                g["e"].to_numpy(), g["n"].to_numpy()))
-            if cont:
-                k0, kn0, s0, e0, n0 = carry
-                _, _, s1, e1, n1 = sessions[0]
-                carry = (k0, kn0, min(s0, int(s1)), max(e0, int(e1)), n0 + int(n1))
-                sessions = sessions[1:]
-            for sess in sessions:
-                if carry is not None:
-                    out.append((carry, emitted == 0))
-                    emitted += 1
-                carry = tuple(sess)
-            if len(out) >= 10_000:
-                yield _emit(out, slice_id)
-                out = []
-        if carry is not None:
-            out.append((carry, True))
-        if out:
-            yield _emit(out, slice_id)
+def _earlier(slices: DataFrame, value, name: str) -> DataFrame:
+    """Aggregate ``value`` over all earlier slices of each key."""
+    before = Window.partitionBy("k").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    return slices.select(F.col("k").alias("_k"), F.col("slice").alias("_slice"), value.over(before).alias(name))
 
-    return fold
 
-
-def _emit(done: list, slice_id: int) -> pd.DataFrame:
-    rows = [
-        (None if knull else k, int(s), int(e), int(n), slice_id, bool(edge))
-        for (k, knull, s, e, n), edge in done
-    ]
-    return pd.DataFrame(rows, columns=["k", "s", "e", "n", "slice", "edge"])
+def _with(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    same = rows["k"].eqNullSafe(earlier["_k"]) & (rows["slice"] == earlier["_slice"])
+    return rows.join(earlier, same).drop("_k", "_slice")
 
 
 def merge_gap_intervals(df: DataFrame, key: str, start: str, end: str, count: str,
@@ -116,30 +42,24 @@ def merge_gap_intervals(df: DataFrame, key: str, start: str, end: str, count: st
     while the next start is at most ``gap_seconds`` after the latest end so
     far. Returns ``key, start, end, count`` per session."""
     gap = int(gap_seconds * _MICROS)
-    key_type = df.schema[key].dataType
-    src = df.select(
+    rows = df.select(
         F.col(key).alias("k"),
         F.col(start).cast("long").alias("s"),
         F.col(end).cast("long").alias("e"),
         F.col(count).cast("long").alias("n"),
-    )
-    sliced = (
-        src.repartitionByRange(F.col("k").asc_nulls_first(), F.col("s"))
-        .sortWithinPartitions(F.col("k").asc_nulls_first(), F.col("s"))
-        .mapInPandas(_fold_slices(gap), _slice_schema(key_type))
-    )
-    interior = sliced.where(~F.col("edge")).select("k", "s", "e", "n")
-    edges = sliced.where(F.col("edge")).select("k", "s", "e", "n")
-    w = Window.partitionBy("k").orderBy("s")
-    prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    stitched = (
-        edges.withColumn("_new", F.when(prev_end.isNull() | (F.col("s") - prev_end > gap), 1).otherwise(0))
-        .withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("k", "_grp")
-        .agg(F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n"))
-        .drop("_grp")
-    )
-    return interior.unionByName(stitched).select(
+    ).withColumn("slice", F.floor(F.col("s") / (SLICE_SECONDS * _MICROS)))
+    ends = rows.groupBy("k", "slice").agg(F.max("e").alias("last"))
+    rows = _with(rows, _earlier(ends, F.max("last"), "earlier_end"))
+    order = Window.partitionBy("k", "slice").orderBy("s", "e")
+    latest = F.greatest("earlier_end", F.max("e").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = rows.withColumn("new", F.when(F.col("s") - latest <= gap, 0).otherwise(1))
+    begun = rows.groupBy("k", "slice").agg(F.sum("new").alias("begun"))
+    rows = rows.withColumn("own", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = _with(rows, _earlier(begun, F.sum("begun"), "earlier_begun"))
+    session = F.col("own") + F.coalesce("earlier_begun", F.lit(0))
+    merged = rows.groupBy("k", session.alias("session")).agg(
+        F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n"))
+    return merged.select(
         F.col("k").alias(key), F.col("s").alias(start), F.col("e").alias(end), F.col("n").alias(count)
     )
 
