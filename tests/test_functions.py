@@ -11,12 +11,14 @@ from tripflow.functions.money import round_money
 from tripflow.functions.timefmt import (
     elapsed_hours,
     elapsed_minutes,
+    format_timestamp,
     from_epoch_millis,
     minute_boundaries,
     parse_wall_time,
     to_epoch_millis,
+    truncate_time,
 )
-from tripflow.operators.projections import cast_or_keep, normalize_names, snake_case
+from tripflow.operators.projections import cast_whole_numbers, normalize_names, snake_case
 
 
 def test_row_hash_has_no_separator_so_shifted_digits_collide(spark):
@@ -75,10 +77,28 @@ def test_round_money_half_away_from_zero(spark):
     assert [r[0] for r in df.select(round_money("x")).collect()] == [2.68, -2.68, 0.13]
 
 
-def test_cast_or_keep_is_all_or_nothing_per_column(spark):
-    df = spark.createDataFrame([(1.0, 1.0), (None, 1.7)], "a double, b double")
-    out = cast_or_keep(df, {"a": "bigint", "b": "bigint"})
-    assert dict(out.dtypes) == {"a": "bigint", "b": "double"}
+def test_whole_numbers_keep_their_declared_type_and_fractions_fail(spark):
+    df = spark.createDataFrame([(1.0, 1.0), (None, 1.7), (float("nan"), 2.0)], "a double, b double")
+    out = cast_whole_numbers(df, ["a", "b"])
+    assert dict(out.dtypes) == {"a": "bigint", "b": "bigint"}
+    assert [r[0] for r in out.select("a").collect()] == [1, None, None]
+    with pytest.raises(Exception, match="not a whole number in b"):
+        out.select("b").collect()
+
+
+def test_times_do_not_depend_on_the_session_time_zone(spark):
+    # 02:30 does not exist in New York on this day
+    df = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 02:30:10' AS a, TIMESTAMP_NTZ'2024-03-10 03:45:50.5' AS b")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(
+                truncate_time("a", "hour").cast("string"), elapsed_minutes("a", "b"), minute_boundaries("a", "b"),
+                elapsed_hours("a", "b"), format_timestamp("a"), to_epoch_millis("b") - to_epoch_millis("a")).first()
+            assert tuple(row) == ("2024-03-10 02:00:00", 75, 75, 4540 / 3600, "2024-03-10 02:30:10", 4540500)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
 
 
 def test_names_are_normalized():

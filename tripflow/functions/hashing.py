@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripflow.functions.timefmt import WALL_SECONDS
+from tripflow.functions.timefmt import WALL_SECONDS, format_timestamp
 
 
 def _col(c: Column | str) -> Column:
@@ -40,4 +40,4 @@ def trip_id_skip_nulls(columns: Sequence[Column | str]) -> Column:
 
 def timestamp_text(c: Column | str, pattern: str = WALL_SECONDS) -> Column:
     """Text of a timestamp in ``pattern`` (default ``yyyy-MM-dd HH:mm:ss``)."""
-    return F.date_format(_col(c), pattern)
+    return format_timestamp(c, pattern)

@@ -41,9 +41,16 @@ def trip_date(ts: Column | str) -> Column:
 
 
 def truncate_time(ts: Column | str, unit: str = "hour") -> Column:
-    """Start of the ``unit`` (hour, day, month, ...) holding ``ts``, as the
-    same type."""
-    return F.date_trunc(unit, _col(ts)).cast("timestamp_ntz")
+    """Start of the ``unit`` (second, minute, hour, day, month or year)
+    holding ``ts``, as a wall time."""
+    t = _col(ts)
+    day = F.to_date(t)
+    if unit in ("day", "month", "year"):
+        return (day if unit == "day" else F.trunc(day, unit)).cast("timestamp_ntz")
+    zero = F.lit(0)
+    minutes = zero if unit == "hour" else F.minute(t)
+    seconds = F.second(t) if unit == "second" else zero
+    return day.cast("timestamp_ntz") + F.make_dt_interval(zero, F.hour(t), minutes, seconds)
 
 
 def month_start(ts: Column | str) -> Column:
@@ -53,30 +60,39 @@ def month_start(ts: Column | str) -> Column:
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00:00 to a wall time."""
-    return _diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts))
+    return _micros_between(F.expr(_EPOCH_NTZ), _col(ts))
 
 
-def _diff(unit: str, start: Column, end: Column) -> Column:
-    return F.timestamp_diff(unit, start, end)
+def _micros_between(start: Column, end: Column) -> Column:
+    # the difference of two wall times is an interval, which has no zone
+    apart = end - start
+    part = lambda unit: F.extract(F.lit(unit), apart)
+    minutes = (part("DAY").cast("long") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("long")
+
+
+def _whole(micros: Column, size: int) -> Column:
+    """Whole units of ``size`` microseconds, truncated toward zero."""
+    return (micros - micros % size) / size
 
 
 def elapsed_minutes(start: Column | str, end: Column | str) -> Column:
     """Whole minutes elapsed from ``start`` to ``end``, truncated toward zero
     (00:00:50 to 00:01:10 gives 0)."""
-    return _diff("MINUTE", _col(start), _col(end))
+    return _whole(_micros_between(_col(start), _col(end)), 60_000_000).cast("long")
 
 
 def minute_boundaries(start: Column | str, end: Column | str) -> Column:
     """Minute boundaries crossed between two times: the difference of the two
     times truncated to the minute (00:00:50 to 00:01:10 gives 1)."""
-    return _diff("MINUTE", truncate_time(start, "minute"), truncate_time(end, "minute"))
+    return elapsed_minutes(truncate_time(start, "minute"), truncate_time(end, "minute"))
 
 
 def elapsed_hours(start: Column | str, end: Column | str) -> Column:
     """Fractional hours between whole epoch seconds (fractions of a second are
     dropped before subtracting)."""
-    secs = _diff("SECOND", truncate_time(start, "second"), truncate_time(end, "second"))
-    return secs.cast("double") / F.lit(3600.0)
+    micros = _micros_between(truncate_time(start, "second"), truncate_time(end, "second"))
+    return _whole(micros, 1_000_000) / F.lit(3600.0)
 
 
 def parse_wall_time(text: Column | str) -> Column:
@@ -108,9 +124,8 @@ def parse_int_strict(text: Column | str, what: str) -> Column:
 
 
 def format_timestamp(ts: Column | str, pattern: str = WALL_SECONDS) -> Column:
-    """Text of a time in ``pattern``, such as wire text or a ``yyyy-MM``
-    month label."""
-    return F.date_format(_col(ts), pattern)
+    """Text of a wall time down to the seconds or to the month."""
+    return F.substring(_col(ts).cast("string"), 1, len(pattern))
 
 
 def from_epoch_millis(ms: Column | str) -> Column:
@@ -121,7 +136,7 @@ def from_epoch_millis(ms: Column | str) -> Column:
 
 def to_epoch_millis(ts: Column | str) -> Column:
     """A wall time, read as UTC, to epoch milliseconds."""
-    return _diff("MILLISECOND", F.expr(_EPOCH_NTZ), _col(ts))
+    return F.floor(epoch_micros(ts) / 1000)
 
 
 def wall_to_instant(ts: Column | str) -> Column:

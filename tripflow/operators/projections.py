@@ -44,40 +44,20 @@ def snake_case(name: str) -> str:
     return s.lower()
 
 
-def cast_or_keep(df: DataFrame, types: Mapping[str, str | DataType]) -> DataFrame:
-    """Cast each listed column; a column where any non-NULL value would not
-    survive the cast keeps its type as a whole.
+def cast_whole_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cast the listed columns that exist to bigint, whatever their values.
 
-    A cast that loses a fraction counts as a failure, and NaN counts as
-    NULL. One aggregate job counts the failures of all columns at once.
+    NaN counts as NULL. A fraction, or a number out of range, fails the job,
+    so a column never changes its declared type.
     """
-    dtypes = dict(df.dtypes)
-    integral = ("tinyint", "smallint", "int", "bigint")
-    cols = [c for c in types if c in df.columns]
-    # integers widen to bigint without loss; only other types are checked
-    lossy = [c for c in cols if not (dtypes[c] in integral and str(types[c]) == "bigint")]
-    failures = []
-    for c in lossy:
-        src = F.col(c)
-        if dict(df.dtypes)[c] in ("double", "float"):
-            src = F.nanvl(src, F.lit(None).cast("double"))
-        target = types[c]
-        casted = src.try_cast(target)
-        lost = src.isNotNull() & (casted.isNull() | (casted.cast("double") != src.cast("double")))
-        if isinstance(target, str) and target in ("string",):
-            lost = F.lit(False)
-        failures.append(F.count_if(lost).alias(c))
-    counts = df.agg(*failures).first().asDict() if failures else {}
-    out = []
-    for c in df.columns:
-        if c in types and (c not in lossy or counts.get(c, 1) == 0):
-            src = F.col(c)
-            if dict(df.dtypes)[c] in ("double", "float"):
-                src = F.nanvl(src, F.lit(None).cast("double"))
-            out.append(src.cast(types[c]).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
+    def cast(c: str) -> Column:
+        value = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+        whole = F.col(c).try_cast("bigint")
+        bad = value.isNotNull() & ~F.coalesce(whole.cast("double") == value, F.lit(False))
+        message = F.concat(F.lit(f"not a whole number in {c}: "), F.col(c).cast("string"))
+        return F.when(bad, F.raise_error(message).cast("bigint")).when(value.isNotNull(), whole)
+
+    return df.withColumns({c: cast(c) for c in columns if c in df.columns})
 
 
 def keep_schema_columns(df: DataFrame, schema: StructType | Sequence[str]) -> DataFrame:

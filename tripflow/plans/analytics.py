@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.money import MONEY, exact_sum, exact_sum_double
 from tripflow.functions.timefmt import elapsed_hours
-from tripflow.operators.joins import bounded_broadcast, join_both_zones, join_pickup_zone, right_join_zones
+from tripflow.operators.joins import join_both_zones, join_pickup_zone, right_join_zones
 from tripflow.operators.projections import filter_between, filter_half_open
 from tripflow.operators.ranking import top_k
 from tripflow.tables import GREEN, YELLOW, ZONES, read_table
@@ -59,7 +59,7 @@ def largest_tip_dropoff_zone(spark: SparkSession, root: str, start: datetime = d
     name = zones.where(F.col("LocationID") == pickup_location).select(F.col("Zone").alias("_chosen"))
     g = filter_half_open(read_table(spark, root, GREEN), "lpep_pickup_datetime", start, end)
     both = join_both_zones(g, zones)
-    chosen = both.join(bounded_broadcast(name), both["pickup_zone"] == F.col("_chosen"))
+    chosen = both.join(name, both["pickup_zone"] == F.col("_chosen"))
     tipped = chosen.where(F.col("tip_amount").isNotNull()).select(
         F.col("dropoff_zone"), F.col("tip_amount")
     )

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripflow.functions.timefmt import format_timestamp
 from tripflow.operators.checks import check_not_null, enforce, run_checks
-from tripflow.operators.projections import cast_or_keep, keep_schema_columns, normalize_names
+from tripflow.operators.projections import cast_whole_numbers, keep_schema_columns, normalize_names
 from tripflow.operators.setops import union_services
 from tripflow.sinks.incremental import delete_insert
 from tripflow.sources.monthly import months_between_labels, scan_monthly_files
@@ -41,7 +42,7 @@ def conform(raw: DataFrame, service: str) -> DataFrame:
     lower-cased and mapped, whole-number doubles made bigint, only canonical
     columns kept, plus the service and the load time."""
     df = normalize_names(raw)
-    df = cast_or_keep(df, WHOLE_NUMBER_COLUMNS)
+    df = cast_whole_numbers(df, list(WHOLE_NUMBER_COLUMNS))
     df = df.withColumn("taxi_type", F.lit(service)).withColumn("extracted_at", F.col("fetched_at"))
     return keep_schema_columns(df, CANONICAL_COLUMNS)
 
@@ -64,7 +65,7 @@ def ingestion_checks(spark: SparkSession, table: DataFrame) -> DataFrame:
 def load_ingestion(batch: DataFrame, target_path: str) -> StructType:
     """Delete-and-insert by pickup month: the target's months that occur in
     the batch are replaced by the batch's rows. Returns the stored schema."""
-    rows = batch.withColumn(MONTH_PARTITION, F.date_format("pickup_datetime", "yyyy-MM"))
+    rows = batch.withColumn(MONTH_PARTITION, format_timestamp("pickup_datetime", "yyyy-MM"))
     delete_insert(rows, target_path, [MONTH_PARTITION])
     return rows.schema
 

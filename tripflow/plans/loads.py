@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 )
 
 from tripflow.functions.hashing import row_hash
-from tripflow.functions.timefmt import WALL_SECONDS
+from tripflow.functions.timefmt import WALL_SECONDS, format_timestamp
 from tripflow.operators.aggregates import count_rows, file_size_stats
 from tripflow.operators.checks import check_not_null, check_unique, enforce, run_checks
 from tripflow.operators.projections import filter_between
@@ -190,7 +190,7 @@ def _csv_text(df: DataFrame) -> DataFrame:
         if dtype in ("double", "float"):
             txt = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,9)").cast("string"), "0+$", ""), r"\.$", "")
         elif dtype.startswith("timestamp"):
-            txt = F.date_format(c, WALL_SECONDS)
+            txt = format_timestamp(c, WALL_SECONDS)
         else:
             txt = c.cast("string")
         out.append(txt.alias(name))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.timefmt import MONTH_LABEL, parse_wall_time
+from tripflow.functions.timefmt import MONTH_LABEL, format_timestamp, parse_wall_time
 from tripflow.operators.checks import check_not_null, check_unique, run_checks
 from tripflow.plans.fhv import fhv_checks, stage_fhv_frame
 from tripflow.plans.ingest import canonical_trips, ingestion_checks
@@ -37,10 +37,10 @@ def _trip_files(spark: SparkSession, root: str, columns) -> DataFrame:
 def monthly_service_volumes(spark: SparkSession, root: str) -> DataFrame:
     """Raw records per service and pickup month (``yyyy-MM``; NULL when the
     time is missing or unparseable) across yellow, green and for-hire files."""
-    taxis = _trip_files(spark, root, []).select("service", F.date_format("pickup", MONTH_LABEL).alias("pickup_month"))
+    taxis = _trip_files(spark, root, []).select("service", format_timestamp("pickup", MONTH_LABEL).alias("pickup_month"))
     fhv = read_table(spark, root, FHV).select(
         F.lit("fhv").alias("service"),
-        F.date_format(parse_wall_time("pickup_datetime"), MONTH_LABEL).alias("pickup_month"),
+        format_timestamp(parse_wall_time("pickup_datetime"), MONTH_LABEL).alias("pickup_month"),
     )
     return taxis.unionByName(fhv).groupBy("service", "pickup_month").agg(F.count(F.lit(1)).alias("trips"))
 
@@ -51,7 +51,7 @@ def off_month_trips(spark: SparkSession, root: str) -> DataFrame:
     df = _trip_files(spark, root, ["source_file"]).withColumn("file_month", file_month("source_file"))
     return df.groupBy("service", "source_file", "file_month").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.date_format("pickup", MONTH_LABEL) != F.col("file_month")).alias("off_month_rows"),
+        F.count_if(format_timestamp("pickup", MONTH_LABEL) != F.col("file_month")).alias("off_month_rows"),
         F.min("pickup").alias("earliest_pickup"),
         F.max("pickup").alias("latest_pickup"),
     )
@@ -72,8 +72,7 @@ def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
     """
     df = _trip_files(spark, root, ["source_file", "fetched_at", "VendorID", "PULocationID", "DOLocationID",
                                    "total_amount"])
-    # one row per monthly file: broadcast, so no file's rows meet in one task
-    first = F.broadcast(df.groupBy("service", "source_file").agg(F.min("fetched_at").alias("_first")))
+    first = df.groupBy("service", "source_file").agg(F.min("fetched_at").alias("_first"))
     tagged = df.join(first, ["service", "source_file"]).withColumn("_is_first", F.col("fetched_at") == F.col("_first"))
     per_trip = tagged.groupBy("service", "source_file", *_TRIP_FIELDS).agg(
         F.count_if("_is_first").alias("_firsts"), F.count_if(~F.col("_is_first")).alias("_laters"))

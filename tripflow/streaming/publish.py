@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.messages import GREEN_TRIP_MESSAGE, decode_json
-from tripflow.functions.timefmt import WALL_SECONDS
+from tripflow.functions.timefmt import WALL_SECONDS, format_timestamp
 from tripflow.operators.projections import fill_defaults
 from tripflow.sources.monthly import scan_monthly_files
 from tripflow.workspace import new_run_dir
@@ -18,8 +18,8 @@ def green_trip_messages(green: DataFrame) -> DataFrame:
     missing passenger count becomes 1), amounts unchanged."""
     filled = fill_defaults(green, {"passenger_count": 1.0})
     fields = F.struct(
-        F.date_format("lpep_pickup_datetime", WALL_SECONDS).alias("lpep_pickup_datetime"),
-        F.date_format("lpep_dropoff_datetime", WALL_SECONDS).alias("lpep_dropoff_datetime"),
+        format_timestamp("lpep_pickup_datetime", WALL_SECONDS).alias("lpep_pickup_datetime"),
+        format_timestamp("lpep_dropoff_datetime", WALL_SECONDS).alias("lpep_dropoff_datetime"),
         F.col("PULocationID").cast("int").alias("PULocationID"),
         F.col("DOLocationID").cast("int").alias("DOLocationID"),
         F.col("passenger_count").cast("int").alias("passenger_count"),
