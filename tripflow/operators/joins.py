@@ -1,7 +1,6 @@
 """Joins to the small lookups, and the anti-join of incremental loads.
 
-Lookups are broadcast only after their size has been checked; a lookup
-larger than the bound is joined with an ordinary shuffle join instead.
+Spark broadcasts a lookup when its size in bytes is small enough.
 """
 
 from __future__ import annotations
@@ -9,20 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is sent whole to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast if it holds at most ``max_rows`` rows.
-
-    The count runs on the lookup only (a cheap job for a dimension); past the
-    bound the frame is returned unmarked and Spark shuffles both sides.
-    """
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
-
 def zone_lookup(zones: DataFrame, prefix: str, columns=("Zone",)) -> DataFrame:
     """Zones keyed by ``<prefix>_id`` with the chosen columns renamed
     ``<prefix>_<column lower-case>``."""
@@ -36,7 +21,7 @@ def join_pickup_zone(trips: DataFrame, zones: DataFrame, on: str = "PULocationID
                      how: str = "inner", columns=("Zone",)) -> DataFrame:
     """Add the pickup zone's columns. The zone key is cast to the trip key's
     type, so a text key from CSV still matches."""
-    z = bounded_broadcast(zone_lookup(zones, "pickup", columns))
+    z = zone_lookup(zones, "pickup", columns)
     key_type = dict(trips.dtypes)[on]
     return trips.join(z, trips[on] == z["pickup_id"].cast(key_type), how).drop("pickup_id")
 
@@ -45,8 +30,8 @@ def join_both_zones(trips: DataFrame, zones: DataFrame, pickup: str = "PULocatio
                     dropoff: str = "DOLocationID", how: str = "inner",
                     columns=("Zone",)) -> DataFrame:
     """Join the zone lookup twice, as pickup and as drop-off zone."""
-    pz = bounded_broadcast(zone_lookup(zones, "pickup", columns))
-    dz = bounded_broadcast(zone_lookup(zones, "dropoff", columns))
+    pz = zone_lookup(zones, "pickup", columns)
+    dz = zone_lookup(zones, "dropoff", columns)
     out = trips.join(pz, trips[pickup] == pz["pickup_id"], how)
     out = out.join(dz, out[dropoff] == dz["dropoff_id"], how)
     return out.drop("pickup_id", "dropoff_id")
@@ -54,7 +39,7 @@ def join_both_zones(trips: DataFrame, zones: DataFrame, pickup: str = "PULocatio
 
 def left_join_payment(trips: DataFrame, lookup: DataFrame, on: str = "payment_type") -> DataFrame:
     """Add ``payment_type_description``; unknown codes get NULL."""
-    p = bounded_broadcast(
+    p = (
         lookup.select(
             F.col("payment_type_id").alias("_pid"),
             F.col("payment_type_name").alias("payment_type_description"),

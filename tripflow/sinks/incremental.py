@@ -128,4 +128,4 @@ def replace_rows_in_interval(new_rows: DataFrame, target_path: str, col: str, lo
         inside = (c >= wall_literal(low)) & (c < wall_literal(high))
         kept = target.where(~F.coalesce(inside, F.lit(False))).select(*new_rows.columns)
         content = kept.unionByName(new_rows).checkpoint(eager=True)
-    content.coalesce(1).write.mode("overwrite").parquet(target_path)
+    content.write.mode("overwrite").parquet(target_path)

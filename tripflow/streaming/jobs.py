@@ -87,9 +87,8 @@ def from_timestamp(messages: DataFrame, start: datetime) -> DataFrame:
     partition, including later offsets with earlier timestamps. The start
     offsets are one small aggregate (one row per partition)."""
     instant = F.timestamp_seconds(F.lit(start.replace(tzinfo=timezone.utc).timestamp()))
-    # one row per topic partition: broadcast, so no partition meets in one task
-    starts = F.broadcast(messages.where(F.col("timestamp") >= instant).groupBy("topic", "partition").agg(
-        F.min("offset").alias("_start")))
+    starts = messages.where(F.col("timestamp") >= instant).groupBy("topic", "partition").agg(
+        F.min("offset").alias("_start"))
     return messages.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("_start")).drop("_start")
 
 
@@ -338,11 +337,10 @@ class LongestSessionSink:
         previous = self.leader.read(spark)
         candidates = touched_sessions
         if previous is not None:
-            epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
             prev = previous.select(
                 "PULocationID",
-                F.timestamp_diff("MICROSECOND", epoch, F.col("window_start")).alias("s"),
-                (F.timestamp_diff("MICROSECOND", epoch, F.col("window_end")) - F.lit(self.gap * 1_000_000)).alias("e"),
+                epoch_micros("window_start").alias("s"),
+                (epoch_micros("window_end") - F.lit(self.gap * 1_000_000)).alias("e"),
                 F.col("trip_count").alias("n"))
             candidates = prev.unionByName(touched_sessions).checkpoint(eager=True)
         best = top_k(candidates, [F.col("n").desc(), F.col("s").asc(), F.col("PULocationID").asc_nulls_last()], 1)

@@ -16,32 +16,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Default number of state partitions for a new stream: one per core.
-    Windowed state grows with windows and keys, not with the data, so this
-    keeps every micro-batch's stateful stage as wide as the cluster without
-    hundreds of near-empty state stores."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return int(spark.conf.get(SHUFFLE_PARTITIONS))
+# State partitions of a new stream. Windowed state grows with windows and keys,
+# not with the data; pass more for streams with many keys.
+STATE_PARTITIONS = 16
 
 
 def run_until_caught_up(spark: SparkSession, writers: list[DataStreamWriter],
-                        partitions: int | None = None) -> None:
+                        partitions: int = STATE_PARTITIONS) -> None:
     """Start the queries, each processing what its source holds when it
     starts (``availableNow``), and wait for all of them.
 
     A stream fixes its number of state partitions when it first starts
     (later restarts take it from the checkpoint); new streams get
-    ``partitions`` (default: :func:`state_partitions`). The session setting is
+    ``partitions``. The session setting is
     restored as soon as the queries have started.
     """
     if not writers:
         return
-    n = partitions or state_partitions(spark)
     before = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
     try:
         queries: list[StreamingQuery] = [w.trigger(availableNow=True).start() for w in writers]
     finally:
