@@ -105,12 +105,12 @@ def mix(docs: DataFrame, quotas: dict[str | None, float], passes: int = MAX_PASS
 
     # the range in which the partial pass of each set ends
     so_far = F.sum("words").over(Window.partitionBy("sources").orderBy("range"))
-    ends = ranges.withColumn("after", so_far).join(plan, "sources").where("after > part").groupBy("sources").agg(
+    ends = ranges.withColumn("after", so_far).join(plan, "sources").where("after > part and part > 0").groupBy("sources").agg(
         F.min_by(F.struct("range", (F.col("part") - F.col("after") + F.col("words")).alias("room")), "range").alias("end"))
     placed = docs.join(plan.join(ends, "sources", "left"), "sources")
     last = placed.where("range = end.range")
     middle = F.sum("size").over(Window.partitionBy("sources").orderBy("turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
-    last = last.withColumn("again", (middle <= F.col("end.room")) & (F.col("end.room") > 0))
+    last = last.withColumn("again", middle <= F.col("end.room"))
     others = placed.where("end is null or range != end.range").withColumn("again", F.coalesce(F.col("range") < F.col("end.range"), F.lit(False)))
     return last.unionByName(others).select("doc_id", "size", "sources", (F.col("whole") + F.col("again").cast("int")).alias("copies"))
 
