@@ -107,7 +107,8 @@ def mix(docs: DataFrame, quotas: dict[str | None, float], passes: int = MAX_PASS
     so_far = F.sum("words").over(Window.partitionBy("sources").orderBy("range"))
     ends = ranges.withColumn("after", so_far).join(plan, "sources").where("after > part and part > 0").groupBy("sources").agg(
         F.min_by(F.struct("range", (F.col("part") - F.col("after") + F.col("words")).alias("room")), "range").alias("end"))
-    placed = docs.join(plan.join(ends, "sources", "left"), "sources")
+    # one row per set of sources, as many as the driver has just routed
+    placed = docs.join(F.broadcast(plan.join(ends, "sources", "left")), "sources")
     last = placed.where("range = end.range")
     middle = F.sum("size").over(Window.partitionBy("sources").orderBy("turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
     last = last.withColumn("again", middle <= F.col("end.room"))
@@ -135,4 +136,4 @@ def mix_by_weight(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the production mix takes of every document."""
     mixed, sources = mix_by_weight(read(spark, folder, "documents"))
-    return mixed.join(sources, "sources").select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return mixed.join(F.broadcast(sources), "sources").select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
