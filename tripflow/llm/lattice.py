@@ -57,11 +57,13 @@ class PieceIndex:
                 yield start, end, self.find(rolling[start])
 
 
-def by_length(words: list[str], rows: int = 1 << 12) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield positions and code point matrices of words of equal length."""
+def by_length(words: list[str], chars: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield positions and code point matrices of words of equal length, of
+    about ``chars`` characters at most or one word."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(lengths, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+        rows = max(1, chars // max(1, lengths[part[0]])) if len(part) else 1
         for first in range(0, len(part), rows):
             at = part[first : first + rows]
             text = "".join([words[i] for i in at])
