@@ -84,7 +84,7 @@ def test_restart_resumes_without_loss_or_repeats(spark):
 
 
 def test_keyed_upsert_replaces_rows_and_replays_change_nothing(spark):
-    sink = KeyedParquetSink(f"{new_root()}/sink", ["window_start", "zone"], F.to_date("window_start"))
+    sink = KeyedParquetSink(f"{new_root()}/sink", ["window_start", "zone"])
     ddl = "window_start timestamp_ntz, zone int, n bigint"
     sink.upsert(spark.createDataFrame([(BASE, 1, 1), (BASE, None, 2)], ddl), 0)
     batch = spark.createDataFrame([(BASE, 1, 5), (BASE + timedelta(days=1), 2, 1)], ddl)
@@ -94,33 +94,34 @@ def test_keyed_upsert_replaces_rows_and_replays_change_nothing(spark):
     assert got == [(0, 2), (1, 5), (2, 1)]
 
 
-def test_longest_session_over_many_batches_matches_batch_sessions(spark, sf001):
-    """The streamed leader, fed the topic in several files, equals the best
-    of the batch sessions."""
-    from tests.oracle import normalize
+def test_a_half_written_upsert_is_repaired_by_its_replay(spark):
+    sink = KeyedParquetSink(f"{new_root()}/sink", ["zone"])
+    ddl = "zone int, n bigint"
+    sink.upsert(spark.createDataFrame([(1, 9), (2, 9), (3, 9)], ddl), 0)
+    batch = spark.createDataFrame([(1, 4), (2, 5)], ddl)
+    sink.upsert(batch.where("zone = 1"), 1)  # all that a stopped write got done
+    assert sorted(map(tuple, sink.read(spark).collect())) == [(1, 4), (2, 9), (3, 9)]
+    sink.upsert(batch, 1)
+    assert sorted(map(tuple, sink.read(spark).collect())) == [(1, 4), (2, 5), (3, 9)]
+
+
+def test_longest_session_follows_a_growing_topic(spark, sf001):
+    """The leader, kept up to date while files arrive, equals the best of the
+    batch sessions, and a run without news leaves it unchanged."""
     from tripflow.operators.ranking import top_k
     from tripflow.sources.topic import read_topic
-    from tripflow.streaming.jobs import LongestSessionSink, location_sessions
+    from tripflow.streaming.jobs import location_sessions, update_longest_session
     from tripflow.tables import TOPIC, table_path
 
     root = new_root()
     topic = read_topic(spark, table_path(sf001, TOPIC))
-    for k in range(4):
-        topic.where(F.col("offset") % 4 == k).coalesce(1).write.parquet(f"{root}/topic/part-{k}")
-    sink = LongestSessionSink(f"{root}/run", 300)
-    rows = decoded_green_trips(read_topic_stream(spark, f"{root}/topic/*/*.parquet", files_per_trigger=1))
-    q = rows.writeStream.foreachBatch(sink.update).option("checkpointLocation", f"{root}/ck") \
-        .trigger(availableNow=True).start()
-    q.awaitTermination()
     want = top_k(location_sessions(spark, sf001),
                  [F.col("trip_count").desc(), F.col("window_start").asc(), F.col("PULocationID").asc_nulls_last()], 1)
-    assert [tuple(r) for r in sink.leader.read(spark).collect()] == [tuple(r) for r in want.collect()]
-    # replaying the last batch leaves the leader and the sessions unchanged
-    before = normalize(spark.read.parquet(sink.state).drop("applied").collect())
-    sink.update(rows_batch := decoded_green_trips(read_topic(spark, f"{root}/topic/part-3")), 3)
-    after = normalize(spark.read.parquet(sink.state).drop("applied").collect())
-    assert before == after and rows_batch.count() > 0
-    assert [tuple(r) for r in sink.leader.read(spark).collect()] == [tuple(r) for r in want.collect()]
+    for k in range(2):
+        topic.where(F.col("offset") % 2 == k).coalesce(1).write.parquet(f"{root}/topic/part-{k}")
+        got = update_longest_session(spark, f"{root}/topic/*/*.parquet", f"{root}/run")
+    assert got.collect() == want.collect()
+    assert update_longest_session(spark, f"{root}/topic/*/*.parquet", f"{root}/run").collect() == want.collect()
 
 
 def test_session_windows_on_a_stream_emit_closed_sessions(spark):
@@ -145,7 +146,7 @@ def _update_counts(spark, root, size="10 seconds", delay="5 seconds"):
 
     rows = decoded_green_trips(read_topic_stream(spark, f"{root}/topic/*/*.parquet", files_per_trigger=1))
     out = trip_counts(with_event_time(rows, delay=delay), size, keys=())
-    sink = KeyedParquetSink(f"{root}/sink", ["window_start"], F.to_date("window_start"))
+    sink = KeyedParquetSink(f"{root}/sink", ["window_start"])
     run_until_caught_up(spark, [for_each_batch(out, sink.upsert, f"{root}/ck")])
     return sink.read(spark)
 
@@ -172,3 +173,24 @@ def test_a_sentinel_event_closes_the_real_windows(spark):
     out = run_drop_late(spark, rows, f"{root}/run", size="10 seconds", delay="5 seconds")
     got = _counts(out)
     assert {k: v for k, v in got.items() if k < 100} == {0: 1, 10: 1}
+
+
+def test_windowed_upserts_resume_from_their_checkpoint(spark):
+    root = new_root()
+    nxt = _land(spark, f"{root}/topic", [[7], [12]])
+    assert _counts(_update_counts(spark, root, delay="1 hour")) == {0: 1, 10: 1}
+    _land(spark, f"{root}/topic", [[8]], start_offset=nxt)
+    assert _counts(_update_counts(spark, root, delay="1 hour")) == {0: 2, 10: 1}
+
+
+def test_late_event_jobs_take_topic_files_in_order_of_arrival(spark):
+    from tripflow.streaming.jobs import late_event_correction_windows, late_event_drop_windows
+
+    root = new_root()
+    for i, seconds in enumerate([10, 70, 20, 130, 15, 16, 17, 18]):
+        row = ("green-trips", 0, i, BASE, _message(seconds))
+        spark.createDataFrame([row], TOPIC_DDL).coalesce(1).write.mode("append").parquet(f"{root}/topic_records.parquet")
+    # 20 arrives while window 0 is open; 15 to 18 arrive after it closed, but
+    # within ten minutes
+    assert _counts(late_event_drop_windows(spark, root)) == {0: 2, 60: 1}
+    assert _counts(late_event_correction_windows(spark, root)) == {0: 6, 60: 1, 120: 1}

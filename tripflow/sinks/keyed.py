@@ -1,77 +1,58 @@
 """Keyed upsert sinks for streaming results.
 
 A stream's ``foreachBatch`` hands each micro-batch of changed result rows to
-:meth:`KeyedParquetSink.upsert`. Rows replace the stored rows with equal keys
-(NULL keys equal). The sink is partitioned by a bucket derived from the key
-(for windows, the window's date), so a micro-batch rewrites only the
-partitions it touches. Replaying a micro-batch writes the same rows again,
-so recovery from a checkpoint leaves the sink unchanged.
+:meth:`KeyedParquetSink.upsert`. Nothing stored is ever rewritten: rows are
+appended with the number of their micro-batch, and reading keeps the latest
+row of each key (NULL keys equal). A write that stops half way leaves only
+rows that its replay writes again, so no row is lost or wrong after a crash,
+and a micro-batch costs no more than its own rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.sinks.incremental import read_if_exists
 
-BUCKET = "bucket"
+VERSION = "_version"
 
 
 class KeyedParquetSink:
-    def __init__(self, path: str, keys: Sequence[str], bucket: Column):
+    def __init__(self, path: str, keys: Sequence[str]):
         self.path = path
         self.keys = list(keys)
-        self.bucket = bucket
 
-    def upsert(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        # the micro-batch is read twice (touched buckets, then the write):
-        # keep it so its plan, and any state update in it, runs once
-        batch = batch.persist()
-        try:
-            self._upsert(batch)
-        finally:
-            batch.unpersist()
-
-    def _upsert(self, batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn(BUCKET, self.bucket)
-        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        current = read_if_exists(spark, self.path)
-        if current is not None:
-            kept = current.where(F.col(BUCKET).isin(touched))
-            cond = None
-            for k in self.keys:
-                c = kept[k].eqNullSafe(rows[k])
-                cond = c if cond is None else cond & c
-            kept = kept.join(rows.select(*self.keys), cond, "left_anti")
-            rows = kept.unionByName(rows)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(VERSION, F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        df = read_if_exists(spark, self.path)
-        return None if df is None else df.drop(BUCKET)
+        """The latest row of every key; None before the first write."""
+        rows = read_if_exists(spark, self.path)
+        if rows is None:
+            return None
+        columns = [c for c in rows.columns if c != VERSION]
+        values = [c for c in columns if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max(F.struct(VERSION, *values)).alias("_latest"))
+        return latest.select(*self.keys, "_latest.*").select(*columns)
 
 
 class SingleRowSink:
-    """A sink that holds exactly the current leader row: each write replaces
-    the whole (one-row) table, so when the leader changes key the earlier
-    key's row is gone."""
+    """A sink that holds exactly the current leader row: when the leader
+    changes key, the earlier key's row is gone. Each write adds a version and
+    reading takes the latest, so a write that fails leaves the earlier row."""
 
     def __init__(self, path: str):
         self.path = path
 
     def replace(self, row: DataFrame) -> None:
-        row.coalesce(1).write.mode("overwrite").parquet(self.path)
+        stored = read_if_exists(row.sparkSession, self.path)
+        last = None if stored is None else stored.agg(F.max(VERSION)).first()[0]
+        version = F.lit((last or 0) + 1).cast("long")
+        row.withColumn(VERSION, version).coalesce(1).write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        return read_if_exists(spark, self.path)
+        rows = read_if_exists(spark, self.path)
+        return None if rows is None else rows.orderBy(F.desc(VERSION)).limit(1).drop(VERSION)

@@ -2,9 +2,8 @@
 
 Jobs read the landed topic table of ``root`` (the same rows a Kafka source
 gives). Streaming jobs run until they have caught up with the topic as it
-stood at start, then are started a second time from their checkpoints to
-show that a restart resumes without loss or repeats; they return their
-sink's contents.
+stood at start and return their sink's contents. Started again with the same
+folder, they resume from their checkpoints.
 """
 
 from __future__ import annotations
@@ -17,8 +16,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.money import MONEY, round_money
 from tripflow.functions.timefmt import epoch_micros
 from tripflow.operators.ranking import top_k, top_k_per_group
-from tripflow.operators.sessions import gap_sessions, merge_gap_intervals
-from tripflow.sinks.incremental import read_if_exists
+from tripflow.operators.sessions import gap_sessions
 from tripflow.sinks.keyed import KeyedParquetSink, SingleRowSink
 from tripflow.sources.topic import GREEN_TRIPS, read_topic, read_topic_stream, table_glob
 from tripflow.streaming.decode import (
@@ -30,6 +28,7 @@ from tripflow.streaming.decode import (
     quarantine,
     rides,
 )
+from tripflow.streaming.late import run_correct_late, run_drop_late
 from tripflow.streaming.sinks import append_files, for_each_batch, read_sink, run_until_caught_up
 from tripflow.streaming.windows import revenue_totals, tip_totals, trip_counts, with_event_time
 from tripflow.tables import TOPIC, table_path
@@ -68,18 +67,14 @@ def decode_stream(spark: SparkSession, source: str, base: str, kind: str = "gree
 
 def decode_trip_messages(spark: SparkSession, root: str) -> DataFrame:
     """Job: green-trips messages from the earliest offsets into typed rows,
-    undecodable ones quarantined; run, then restarted from its checkpoint."""
-    base = new_run_dir(spark, "green_decoded")
-    decode_stream(spark, topic_source(root), base, "green")
-    return decode_stream(spark, topic_source(root), base, "green")
+    undecodable ones quarantined."""
+    return decode_stream(spark, topic_source(root), new_run_dir(spark, "green_decoded"), "green")
 
 
 def ride_stream_to_table(spark: SparkSession, root: str) -> DataFrame:
     """Job: ride messages streamed into a table with the epoch-millisecond
-    pickup turned into a wall time; run, then restarted from its checkpoint."""
-    base = new_run_dir(spark, "rides_table")
-    decode_stream(spark, topic_source(root), base, "rides")
-    return decode_stream(spark, topic_source(root), base, "rides")
+    pickup turned into a wall time."""
+    return decode_stream(spark, topic_source(root), new_run_dir(spark, "rides_table"), "rides")
 
 
 def from_timestamp(messages: DataFrame, start: datetime) -> DataFrame:
@@ -166,16 +161,11 @@ def long_trip_running_count(spark: SparkSession, root: str, threshold: float = 5
     ``threshold`` miles, kept in a one-row table updated every micro-batch."""
     base = new_run_dir(spark, "long_trips")
     sink = SingleRowSink(f"{base}/count")
-
-    def run():
-        rows = decoded_green_trips(read_topic_stream(spark, topic_source(root)))
-        counts = rows.where(F.col("trip_distance") > threshold).agg(F.count(F.lit(1)).alias("long_trips"))
-        run_until_caught_up(spark, [
-            for_each_batch(counts, lambda df, _id: sink.replace(df), f"{base}/_checkpoint", mode="complete")
-        ])
-
-    run()
-    run()
+    rows = decoded_green_trips(read_topic_stream(spark, topic_source(root)))
+    counts = rows.where(F.col("trip_distance") > threshold).agg(F.count(F.lit(1)).alias("long_trips"))
+    run_until_caught_up(spark, [
+        for_each_batch(counts, lambda df, _id: sink.replace(df), f"{base}/_checkpoint", mode="complete")
+    ])
     out = sink.read(spark)
     if out is None:
         return spark.createDataFrame([(0,)], "long_trips bigint")
@@ -194,9 +184,8 @@ def upsert_windows(spark: SparkSession, root: str, base: str, kind: str, aggrega
     msgs = read_topic_stream(spark, topic_source(root))
     rows = decoded_green_trips(msgs) if kind == "green" else decoded_rides(msgs)
     agg = aggregate(with_event_time(rows, delay=watermark)).select(*columns)
-    sink = KeyedParquetSink(f"{base}/sink", keys, F.to_date("window_start"))
-    for _ in range(2):
-        run_until_caught_up(spark, [for_each_batch(agg, sink.upsert, f"{base}/_checkpoint")])
+    sink = KeyedParquetSink(f"{base}/sink", keys)
+    run_until_caught_up(spark, [for_each_batch(agg, sink.upsert, f"{base}/_checkpoint")])
     out = sink.read(spark)
     return (out if out is not None else spark.createDataFrame([], agg.schema)).select(*columns)
 
@@ -265,103 +254,54 @@ def sliding_hour_trips(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- sessions
 
 
+def _sessions(trips: DataFrame, gap_seconds: int) -> DataFrame:
+    return gap_sessions(trips, "PULocationID", "pickup_datetime", gap_seconds).select(
+        "PULocationID", "window_start", "window_end", "trip_count")
+
+
 def location_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions of green-trip messages per pickup zone, split by more than
     ``gap_seconds`` without a trip."""
-    rows = decoded_green_trips(topic_batch(spark, root))
-    return gap_sessions(rows, "PULocationID", "pickup_datetime", gap_seconds).select(
-        "PULocationID", "window_start", "window_end", "trip_count")
+    return _sessions(decoded_green_trips(topic_batch(spark, root)), gap_seconds)
 
 
-class LongestSessionSink:
-    """Keeps every session so far and a one-row sink with the leader.
+def update_longest_session(spark: SparkSession, source: str, base: str,
+                           gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Bring the leader under ``base`` up to date with the topic at
+    ``source`` and return it.
 
-    Session state is a Parquet table of intervals per zone, partitioned by a
-    hash bucket of the zone, and each micro-batch rewrites only the buckets
-    its zones fall in. Every state row records the last micro-batch merged
-    into its zone, so a replayed batch skips zones it has already reached
-    (even if an earlier attempt stopped half way). The leader is the best of
-    the previous leader and the touched zones' sessions: sessions only grow,
-    so no other zone can overtake it.
+    New trips are appended to a table exactly once, and micro-batches read no
+    history. Late trips can join sessions of any age, so the leader is taken
+    from all stored trips, once per run.
     """
-
-    BUCKETS = 64
-
-    def __init__(self, base: str, gap_seconds: int):
-        self.state = f"{base}/sessions"
-        self.leader = SingleRowSink(f"{base}/leader")
-        self.gap = gap_seconds
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("PULocationID"), F.lit(self.BUCKETS)).cast("int")
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._update(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        points = batch.groupBy("PULocationID", "pickup_datetime").agg(F.count(F.lit(1)).alias("n")).select(
-            "PULocationID", epoch_micros("pickup_datetime").alias("s"),
-            epoch_micros("pickup_datetime").alias("e"), "n", self._bucket().alias("bucket"))
-        # buckets are at most BUCKETS small ints: a bounded list
-        touched = [r[0] for r in points.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        state = read_if_exists(spark, self.state)
-        existing = None if state is None else state.where(F.col("bucket").isin(touched))
-        fresh = points
-        carry = None
-        if existing is not None:
-            done = existing.where(F.col("applied") >= batch_id).select("PULocationID").distinct()
-            fresh = points.join(done, points["PULocationID"].eqNullSafe(done["PULocationID"]), "left_anti")
-            zones = fresh.select("PULocationID").distinct()
-            same = existing["PULocationID"].eqNullSafe(zones["PULocationID"])
-            merging = existing.join(zones, same, "left_semi").select("PULocationID", "s", "e", "n")
-            carry = existing.join(zones, same, "left_anti")
-            intervals = merging.unionByName(fresh.drop("bucket"))
-        else:
-            intervals = fresh.drop("bucket")
-        merged = merge_gap_intervals(intervals, "PULocationID", "s", "e", "n", self.gap).select(
-            "PULocationID", "s", "e", "n", F.lit(batch_id).cast("long").alias("applied"), self._bucket().alias("bucket"))
-        content = merged if carry is None else merged.unionByName(carry)
-        # the touched buckets are read above and replaced here: cut the lineage first
-        content = content.checkpoint(eager=True)
-        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.state))
-        touched_sessions = spark.read.parquet(self.state).where(F.col("bucket").isin(touched)).select(
-            "PULocationID", "s", "e", "n")
-        previous = self.leader.read(spark)
-        candidates = touched_sessions
-        if previous is not None:
-            prev = previous.select(
-                "PULocationID",
-                epoch_micros("window_start").alias("s"),
-                (epoch_micros("window_end") - F.lit(self.gap * 1_000_000)).alias("e"),
-                F.col("trip_count").alias("n"))
-            candidates = prev.unionByName(touched_sessions).checkpoint(eager=True)
-        best = top_k(candidates, [F.col("n").desc(), F.col("s").asc(), F.col("PULocationID").asc_nulls_last()], 1)
-        epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-        self.leader.replace(best.select(
-            F.col("PULocationID").cast("int").alias("PULocationID"),
-            F.timestamp_add("MICROSECOND", F.col("s"), epoch).alias("window_start"),
-            F.timestamp_add("MICROSECOND", F.col("e") + F.lit(self.gap * 1_000_000), epoch).alias("window_end"),
-            F.col("n").alias("trip_count"),
-        ))
+    trips = decoded_green_trips(read_topic_stream(spark, source)).select("PULocationID", "pickup_datetime")
+    run_until_caught_up(spark, [append_files(trips, f"{base}/trips", f"{base}/_checkpoint")])
+    sessions = _sessions(read_sink(spark, f"{base}/trips", trips.schema), gap_seconds)
+    leader = SingleRowSink(f"{base}/leader")
+    leader.replace(top_k(sessions, [
+        F.col("trip_count").desc(), F.col("window_start").asc(), F.col("PULocationID").asc_nulls_last()], 1))
+    return leader.read(spark)
 
 
 def longest_session(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Job: stream green-trip messages, keep all sessions per zone, and hold
-    the single session with the most trips (ties: earliest start, then
-    smallest zone, NULL last) in a sink keyed by zone."""
-    base = new_run_dir(spark, "longest_session")
-    sink = LongestSessionSink(base, gap_seconds)
-    rows = decoded_green_trips(read_topic_stream(spark, topic_source(root)))
-    for _ in range(2):
-        run_until_caught_up(spark, [for_each_batch(rows, sink.update, f"{base}/_checkpoint", mode="append")])
-    out = sink.leader.read(spark)
-    return out if out is not None else spark.createDataFrame(
-        [], "PULocationID int, window_start timestamp_ntz, window_end timestamp_ntz, trip_count bigint")
+    """Job: stream green-trip messages and hold the single session with the
+    most trips (ties: earliest start, then smallest zone, NULL last) in a
+    one-row sink."""
+    return update_longest_session(spark, topic_source(root), new_run_dir(spark, "longest_session"), gap_seconds)
+
+
+# ---------------------------------------------------------------- late events
+
+
+def late_event_drop_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Job: green-trip messages per one-minute window, each window emitted
+    once; events more than five seconds behind are dropped."""
+    rows = decoded_green_trips(read_topic_stream(spark, topic_source(root), files_per_trigger=1))
+    return run_drop_late(spark, rows, new_run_dir(spark, "late_drop"))
+
+
+def late_event_correction_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Job: green-trip messages per one-minute window, where events up to ten
+    minutes late revise windows already published."""
+    rows = decoded_green_trips(read_topic_stream(spark, topic_source(root), files_per_trigger=1))
+    return run_correct_late(spark, rows, new_run_dir(spark, "late_correct"))

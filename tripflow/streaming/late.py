@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.sinks.keyed import KeyedParquetSink
 from tripflow.streaming.sinks import append_files, for_each_batch, read_sink, run_until_caught_up
 from tripflow.streaming.windows import trip_counts, with_event_time
-from pyspark.sql import functions as F
 
 COLUMNS = ["window_start", "window_end", "num_trips"]
 
@@ -54,7 +53,7 @@ def run_correct_late(spark: SparkSession, rows: DataFrame, base: str, size: str
     """Run :func:`correct_late_windows` into a sink keyed by window start;
     returns the sink."""
     out = correct_late_windows(rows, size, delay, lateness)
-    sink = KeyedParquetSink(f"{base}/windows", ["window_start"], F.to_date("window_start"))
+    sink = KeyedParquetSink(f"{base}/windows", ["window_start"])
     run_until_caught_up(spark, [for_each_batch(out, sink.upsert, f"{base}/_checkpoint")])
     got = sink.read(spark)
     return (got if got is not None else spark.createDataFrame([], out.schema)).select(*COLUMNS)
