@@ -123,6 +123,14 @@ def test_chat_turns_read_back(spark):
     assert read_turn("<|turn|>user<|says|>a<|end|>\n") == ("user", "a")
 
 
+def test_long_chat_turns_stay_whole(spark):
+    # a made-up turn, longer than Spark's JSON reader takes
+    size = 20_000_001
+    row = spark.range(1).selectExpr("id conv_id", "id turn", "'assistant' role", f"repeat('a', {size}) text")
+    got = formatted_conversations(row).first()
+    assert (got["loss_chars"], got["loss_sha256"]) == (size, hashlib.sha256(b"a" * size).hexdigest())
+
+
 def test_attachments_become_placeholders_in_order():
     writer = PartWriter()
     blank = dict.fromkeys(["text", "uri", "width", "height", "seconds", "pages"])

@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PART = "struct<kind:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>\n"
 LEARNED_ROLE = "assistant"
 FORMATTED = (
@@ -44,7 +43,8 @@ class PartWriter:
 
     Tokens of an attachment: an image has one per square of ``patch`` pixels,
     audio ``per_second`` and a document ``per_page``; unknown sizes count as
-    one unit. Parts of unknown kind are written as text.
+    one unit. Parts of unknown kind are written as text, and fields that a part
+    lacks are read as null.
     """
 
     patch: int = 28
@@ -55,23 +55,23 @@ class PartWriter:
 
     def visit(self, part: dict | None) -> None:
         if part:
-            getattr(self, f"visit_{part['kind']}", self.visit_text)(part)
+            getattr(self, f"visit_{part.get('kind')}", self.visit_text)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.text += escape(part["text"] or "")
+        self.text += escape(part.get("text") or "")
 
     def visit_image(self, part: dict) -> None:
-        sides = (math.ceil((part[side] or self.patch) / self.patch) for side in ("width", "height"))
+        sides = (math.ceil((part.get(side) or self.patch) / self.patch) for side in ("width", "height"))
         self._attach(part, math.prod(sides))
 
     def visit_audio(self, part: dict) -> None:
-        self._attach(part, math.ceil((part["seconds"] or 1) * self.per_second))
+        self._attach(part, math.ceil(float(part.get("seconds") or 1) * self.per_second))
 
     def visit_document(self, part: dict) -> None:
-        self._attach(part, (part["pages"] or 1) * self.per_page)
+        self._attach(part, (part.get("pages") or 1) * self.per_page)
 
     def _attach(self, part: dict, tokens: int) -> None:
-        self.attachments.append({"kind": part["kind"], "uri": part["uri"], "place": len(self.text), "tokens": tokens})
+        self.attachments.append({"kind": part["kind"], "uri": part.get("uri"), "place": len(self.text), "tokens": tokens})
         self.text += f"<|{part['kind']}|>"
 
 
@@ -84,14 +84,14 @@ def text_part(text: Column | str) -> Column:
 def format_turns(turns: DataFrame) -> DataFrame:
     """Write every message as one marked turn.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``parts`` (an array of
-    ``PART``). A conversation's text is its turns' texts in order of
-    ``turn``. The loss covers ``[loss_start, loss_end)`` of an assistant's
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``parts``, an array of
+    structs with any of ``kind``, ``text``, ``uri``, ``width``, ``height``,
+    ``seconds`` and ``pages``. A conversation's text is its turns' texts in
+    order of ``turn``. The loss covers ``[loss_start, loss_end)`` of an assistant's
     turn, in code points, and is null elsewhere; an attachment's ``place``
     counts from the start of the turn. Null roles, texts and parts are empty.
     Repeated rows stay, and other columns are ignored.
     """
-    parts = F.transform("parts", lambda part: F.from_json(F.to_json(part), PART))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = None
@@ -114,7 +114,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
             ])
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", parts.alias("parts")).mapInArrow(write, FORMATTED)
+    return turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "parts").mapInArrow(write, FORMATTED)
 
 
 def read_turn(formatted: str) -> tuple[str, str]:
