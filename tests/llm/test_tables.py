@@ -72,6 +72,16 @@ def test_near_vectors_equal_brute_force(spark):
     assert {r["vec_id"]: r["n_links"] for r in got} == {i: sum(i in link for link in links) for i in want}
 
 
+def test_rare_links_between_many_vectors_are_found(spark):
+    rnd = np.random.default_rng(8)
+    vectors = rnd.normal(size=(6000, 256))
+    vectors[:, 0] += 16  # a direction that all share
+    vectors[-60:] = vectors[:60] + rnd.normal(size=(60, 256)) * 0.2
+    rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    got = {(r["component_id"], r["vec_id"]) for r in near_vectors(rows).where("not kept").collect()}
+    assert got == {(i, 5940 + i) for i in range(60)}
+
+
 def test_url_rules_with_a_cascade_of_several_levels(spark):
     urls = [(i, f"https://A{i}.b{i % 9}.Example.{'com' if i % 2 else 'net'}/{'en' if i % 3 else 'de'}/{i}?q=/x/") for i in range(400)]
     urls += [(900, None), (901, "no address"), (902, "http://net"), (903, "http://x.net/"), (904, "a://b.net#/en/"), (905, "")]

@@ -1,10 +1,9 @@
 """Links embeddings of one label that point the same way.
 
 Equal vectors become one. The rest of each label is dealt to shards of
-bounded size, each with a navigable small-world graph, and every shard is
-searched for the vectors of every shard of its label. Each search is audited
-against brute force on some of its queries and repeated with a wider beam
-until enough links are found. Tasks return a count and one link per vector,
+bounded size, and every shard is compared in full with every shard of its
+label, so no link is missed. At this shard size a matrix product takes less
+time than searching an index. Tasks return a count and one link per vector,
 never all pairs.
 """
 
@@ -19,17 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import components
-from tripflow.llm.small_world import SmallWorld
 from tripflow.llm.storage import read, stored
 
 LEAST_COSINE = 0.93
 SHARD_ROWS = 4096
-BEAM = 24
-AUDITED = 256
-LEAST_RECALL = 0.97
-# Single precision searches this much below the threshold; links are
-# verified in double precision.
-SLACK = 1e-4
+# Vectors compared with a shard at a time, which bounds the pairs in memory.
+BLOCK_ROWS = 512
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -38,33 +32,12 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _build(shard: pd.DataFrame) -> pd.DataFrame:
-    """Graph of one shard, as a row that holds it."""
-    shard = shard.sort_values("vec_id")
+def _pack(shard: pd.DataFrame) -> pd.DataFrame:
+    """One shard, as a row that holds it."""
     vectors = np.stack(shard["embedding"].to_numpy()).astype(np.float64)
-    graph = SmallWorld(_units(vectors).astype(np.float32))
     first = shard.iloc[0]
-    data = pickle.dumps((shard["vec_id"].to_numpy(), shard["copies"].to_numpy(), vectors, graph.layers, graph.entry))
-    return pd.DataFrame({"label": [first["label"]], "width": [first["width"]], "shard": [first["shard"]], "graph": [data]})
-
-
-def search_links(graph: SmallWorld, units: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, node) with a cosine of ``least`` or more, found with a
-    beam that passes the audit."""
-    asked = queries.astype(np.float32)
-    audit = np.random.default_rng(0).permutation(len(queries))[:AUDITED]
-    wanted = [np.flatnonzero(row >= least) for row in queries[audit] @ units.T]
-    beam = BEAM
-    while True:
-        found = [np.intersect1d(graph.above(asked[i], least - SLACK, beam), want) for i, want in zip(audit, wanted)]
-        if sum(map(len, found)) >= LEAST_RECALL * sum(map(len, wanted)) or beam > len(units):
-            break
-        beam *= 2
-    hits = [graph.above(query, least - SLACK, beam) for query in asked]
-    nodes = np.concatenate(hits) if hits else np.empty(0, np.int64)
-    rows = np.repeat(np.arange(len(hits)), [len(h) for h in hits])
-    good = np.concatenate([np.einsum("ij,ij->i", queries[rows[i : i + 65536]], units[nodes[i : i + 65536]]) >= least for i in range(0, len(rows), 65536)] or [np.empty(0, bool)])
-    return rows[good], nodes[good]
+    data = pickle.dumps((shard["vec_id"].to_numpy(), shard["copies"].to_numpy(), _units(vectors)))
+    return pd.DataFrame({"label": [first["label"]], "width": [first["width"]], "shard": [first["shard"]], "packed": [data]})
 
 
 def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -81,29 +54,28 @@ def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for one, other in zip(batch["graph"], batch["other"]):
-            ids, copies, vectors, layers, entry = pickle.loads(one)
-            units = _units(vectors)
-            graph = SmallWorld.__new__(SmallWorld)
-            graph.vectors, graph.layers, graph.entry = units.astype(np.float32), layers, entry
-            same = one == other
-            if same:
-                a, b = search_links(graph, units, units, LEAST_COSINE)
-                pairs = np.unique((np.minimum(a, b) * len(ids) + np.maximum(a, b))[a != b])
-                a, b = pairs // len(ids), pairs % len(ids)
-            else:
-                more, more_copies, vectors, _, _ = pickle.loads(other)
-                b, a = search_links(graph, units, _units(vectors), LEAST_COSINE)
-                b = b + len(ids)
-                ids, copies = np.r_[ids, more], np.r_[copies, more_copies]
-            links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+        for one, other in zip(batch["packed"], batch["other"]):
+            ids, copies, units = pickle.loads(one)
+            same, rows, others, start = one == other, len(ids), units, 0
+            if not same:
+                more, more_copies, others = pickle.loads(other)
+                ids, copies, start = np.r_[ids, more], np.r_[copies, more_copies], rows
             order = np.argsort(ids)  # roots are least by identifier
             place = np.argsort(order)
-            root = ids[order][_roots(len(ids), place[a], place[b])][place]
+            every = np.arange(len(ids))
+            root, links = every, np.zeros(len(ids))
+            for i in range(0, rows, BLOCK_ROWS):
+                a, b = np.nonzero(units[i : i + BLOCK_ROWS] @ others.T >= LEAST_COSINE)
+                a, b = a + i, b + start
+                if same:
+                    a, b = a[a < b], b[a < b]
+                if len(a):
+                    links += np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+                    root = _roots(len(ids), np.r_[every, place[a]], np.r_[root, place[b]])
             linked = links > 0
-            yield pd.DataFrame({"vec_id": ids[linked], "links": links[linked].astype(np.int64), "root": root[linked]})
+            yield pd.DataFrame({"vec_id": ids[linked], "links": links[linked].astype(np.int64), "root": ids[order][root][place][linked]})
 
 
 def near_vectors(vectors: DataFrame) -> DataFrame:
@@ -127,11 +99,11 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     shards = whole.groupBy("label", "width").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
     dealt = whole.join(shards, ["label", "width"]).select(
         F.col("label").cast("string").alias("label"), "width", F.pmod(F.xxhash64("first_id"), "shards").alias("shard"), F.col("first_id").alias("vec_id"), "copies", "embedding")
-    graphs = stored(dealt.groupBy("label", "width", "shard").applyInPandas(_build, "label string, width int, shard long, graph binary"), "graphs")
-    others = graphs.select("label", "width", F.col("shard").alias("other_shard"), F.col("graph").alias("other"))
-    tasks = graphs.join(others, ["label", "width"]).where("shard <= other_shard")
-    tasks = tasks.repartition("label", "width", "shard", "other_shard").select("graph", "other")
-    found = stored(tasks.mapInPandas(_search, "vec_id long, links long, root long"), "vector-links")
+    packed = stored(dealt.groupBy("label", "width", "shard").applyInPandas(_pack, "label string, width int, shard long, packed binary"), "shards")
+    others = packed.select("label", "width", F.col("shard").alias("other_shard"), F.col("packed").alias("other"))
+    tasks = packed.join(others, ["label", "width"]).where("shard <= other_shard")
+    tasks = tasks.repartition("label", "width", "shard", "other_shard").select("packed", "other")
+    found = stored(tasks.mapInPandas(_compare, "vec_id long, links long, root long"), "vector-links")
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     known = whole.select(F.col("key"), "label", "embedding", "copies", F.col("first_id").alias("vec_id")).join(links, "vec_id", "left").join(
         components(found.select("vec_id", "root")).withColumnRenamed("id", "vec_id"), "vec_id", "left")
