@@ -72,3 +72,12 @@ def test_partitioned_copy_files_hold_one_date_sorted_by_vendor(spark, sf001):
         assert all(v is None for v in vendors[:nulls])
         rest = vendors[nulls:]
         assert rest == sorted(rest)
+
+
+def test_managed_copy_holds_the_whole_table(spark, sf0001):
+    before = {t.name for t in spark.catalog.listTables()}
+    loads.distinct_pickup_locations(spark, sf0001)
+    copy, = (t.name for t in spark.catalog.listTables() if t.name not in before and t.tableType == "MANAGED")
+    given = read_table(spark, sf0001, YELLOW)
+    assert spark.table(copy).columns == given.columns
+    assert spark.table(copy).exceptAll(given).isEmpty() and given.exceptAll(spark.table(copy)).isEmpty()

@@ -274,10 +274,10 @@ def vendors_in_dropoff_range(spark: SparkSession, root: str, low: datetime = dat
 
 def distinct_pickup_locations(spark: SparkSession, root: str) -> DataFrame:
     """Job: count rows and distinct pickup locations of the yellow data
-    through an external table over the files and through a managed copy;
+    through an external table over the files and through a managed copy of it;
     the two must agree. ``COUNT(*)`` reads no data column."""
     ext = external_parquet_table(spark, new_table_name("yellow_ext"), table_path(root, YELLOW))
-    managed = create_table_as(ext.select("PULocationID"), new_table_name("yellow_pickups"))
+    managed = create_table_as(ext, new_table_name("yellow_copy"))
 
     def figures(t: DataFrame):
         return t.agg(F.count(F.lit(1)).alias("total_rows"),
