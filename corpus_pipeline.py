@@ -36,19 +36,34 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return docs.select(F.struct("*").alias("doc"), quality("text", forest).alias("found")).where("found.kept").select("doc.*")
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """Every document as ``doc`` with a ``key`` of its own.
+
+    That is its identifier if all have one and none is repeated. Otherwise
+    rows are numbered in order of identifier, null last, and written, so that
+    they keep their numbers.
+    """
+    rows, identifiers = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    doc = F.struct("*").alias("doc")
+    if rows == identifiers:
+        return docs.select(F.col("doc_id").alias("key"), doc)
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    return stored(ordered.select(F.monotonically_increasing_id().alias("key"), doc), "numbered")
+
+
 def one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least identifier of each group of near
-    copies. Rows without identifier go."""
-    first = near_copies(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    copies."""
+    rows = told_apart(docs)
+    first = near_copies(rows.select("key", "doc.text"), "key").where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return rows.join(first, "key", "left_semi").select("doc.*")
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring sources to their target sizes: documents left out of the mix go,
     and those taken twice appear twice."""
-    mixed, _ = mix_by_weight(docs)
-    copies = mixed.where("copies > 0").select("doc_id", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    mixed, _ = mix_by_weight(docs.select("doc_id", "text", "source", F.struct("*").alias("doc")), ["doc"])
+    return mixed.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
 
 def pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ choose which documents fill a partial pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,19 +84,21 @@ def shared_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIG
         targets |= {name: float(most * sizes[name]) for name in full}
 
 
-def mix(docs: DataFrame, quotas: dict[str | None, float], passes: int = MAX_PASSES, seed: int = SEED) -> DataFrame:
+def mix(docs: DataFrame, quotas: dict[str | None, float], passes: int = MAX_PASSES, seed: int = SEED,
+        carried: Sequence[str] = ()) -> DataFrame:
     """Choose how many copies of each document a mix takes.
 
     ``docs`` has ``doc_id``, ``size`` (words; null counts as 0) and
     ``sources``, the array of all sources that hold the document (null is a
     source of its own). Returns ``doc_id``, ``size``, ``sources`` (distinct
-    and sorted) and ``copies``, from 0 to ``passes``. Other columns are
-    ignored. Repeated rows are separate documents. The same rows and seed
-    give the same mix. The driver sees one row per set of sources, never
+    and sorted), ``copies``, from 0 to ``passes``, and the columns named in
+    ``carried``. Other columns are ignored. Repeated rows are separate
+    documents. The same rows and seed give the same mix, up to which of the
+    rows with equal identifier and size it takes. The driver sees one row per set of sources, never
     documents.
     """
     turn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40))
-    docs = docs.select("doc_id", F.coalesce("size", F.lit(0)).cast("long").alias("size"), F.sort_array(F.array_distinct("sources")).alias("sources"), turn.alias("turn"))
+    docs = docs.select("doc_id", F.coalesce("size", F.lit(0)).cast("long").alias("size"), F.sort_array(F.array_distinct("sources")).alias("sources"), turn.alias("turn"), *carried)
     docs = docs.withColumn("range", (F.col("turn") / ((1 << 40) // RANGES)).cast("int"))
     ranges = docs.groupBy("sources", "range").agg(F.sum("size").alias("words"))
     sets = ranges.groupBy("sources").agg(F.sum("words").alias("words"))
@@ -113,7 +117,7 @@ def mix(docs: DataFrame, quotas: dict[str | None, float], passes: int = MAX_PASS
     middle = F.sum("size").over(Window.partitionBy("sources").orderBy("turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
     last = last.withColumn("again", middle <= F.col("end.room"))
     others = placed.where("end is null or range != end.range").withColumn("again", F.coalesce(F.col("range") < F.col("end.range"), F.lit(False)))
-    return last.unionByName(others).select("doc_id", "size", "sources", (F.col("whole") + F.col("again").cast("int")).alias("copies"))
+    return last.unionByName(others).select("doc_id", "size", "sources", (F.col("whole") + F.col("again").cast("int")).alias("copies"), *carried)
 
 
 def word_count(text: Column | str) -> Column:
@@ -121,16 +125,17 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def mix_by_weight(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def mix_by_weight(docs: DataFrame, carried: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Mix documents of one ``source`` each to the production targets.
 
-    Returns the mix and a row per source with its size and target.
+    Returns the mix, with the columns named in ``carried``, and a row per
+    source with its size and target.
     """
-    sized = stored(docs.select("doc_id", word_count("text").alias("size"), F.array("source").alias("sources")), "sizes")
+    sized = stored(docs.select("doc_id", word_count("text").alias("size"), F.array("source").alias("sources"), *carried), "sizes")
     sizes = {row["source"]: row["words"] for row in sized.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("size").alias("words")).collect()}
     targets = shared_targets(sizes)
     rows = [([name], sizes[name], float(targets[name])) for name in sizes]
-    return mix(sized, targets), docs.sparkSession.createDataFrame(rows, "sources array<string>, source_size long, target double")
+    return mix(sized, targets, carried=carried), docs.sparkSession.createDataFrame(rows, "sources array<string>, source_size long, target double")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
