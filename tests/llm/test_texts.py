@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from tripflow.llm.language import language, train_languages
+from tripflow.llm.language import UNSEEN, language, log_likelihoods, train_languages
+from tripflow.llm.lattice import PieceIndex
 from tripflow.llm.quality import fit_forest, quality, statistics, train_quality
-from tripflow.llm.segmentation import Segmenter, encode_documents
+from tripflow.llm.segmentation import Segmenter, decode, encode_documents
 from tripflow.llm.token_counts import token_count
 from tripflow.llm.toxicity import toxicity, train_toxicity
 from tripflow.llm.vocabulary import load_vocabulary
@@ -38,9 +39,10 @@ def test_token_counts_equal_the_library(spark, vocabulary):
     assert [r["c"]["n_bytes"] for r in rows] == [len((t or "").encode()) for t in texts]
 
 
-def test_every_text_survives_encoding(spark):
-    rows = encode_documents(_texts(spark, ODD_TEXTS)).collect()
-    assert len(rows) == len(ODD_TEXTS) and all(r["restored"] for r in rows)
+def test_every_text_survives_encoding(spark, vocabulary):
+    encoded = encode_documents(_texts(spark, ODD_TEXTS)).withColumn("text", decode("ids", vocabulary))
+    rows = encoded.orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [t or "" for t in ODD_TEXTS] and all(r["restored"] for r in rows)
     assert encode_documents(_texts(spark, ODD_TEXTS).limit(0)).count() == 0
 
 
@@ -64,6 +66,30 @@ def test_n_best_cuts_equal_brute_force(vocabulary):
         assert tuple(ids.tolist()) == every[0][1] and rows[0, 2] == pytest.approx(every[0][0])
 
 
+def test_long_words_with_many_equal_cuts(vocabulary):
+    segmenter = Segmenter(vocabulary)
+    for word in (" " + "a" * 5000, " " + "ab日c" * 30, " " + "the" * 14):
+        found = segmenter.search(word, 5)
+        assert len({ids for _, ids in found}) == 5 and all(segmenter.spell(ids) == word.encode() for _, ids in found)
+        assert all(a >= b - 1e-6 for (a, _), (b, _) in zip(found, found[1:]))
+        _, (row,) = segmenter.best([word])
+        assert row[2:4] == pytest.approx([found[0][0], found[0][0] - found[1][0]], abs=1e-6) and row[4]
+
+
+def test_word_scores_sum_over_all_segmentations():
+    pieces = ["▁", "a", "b", "ab", "ba", "▁a", "bab"]
+    index, numbers = PieceIndex(pieces), {piece: i for i, piece in enumerate(pieces)}
+    chances = np.append(np.random.default_rng(1).random((len(pieces), 2)) / 4, [[0, 0]], axis=0)
+    rnd = random.Random(5)
+    for size in (1, 6, 39, 40, 300):
+        word = "▁" + "".join(rnd.choices("abc", [5, 5, 1], k=size))
+        logs = [np.zeros(2)]
+        for end in range(1, len(word) + 1):
+            ways = [logs[k] + np.log(chances[numbers[word[k:end]]]) for k in range(max(0, end - 3), end) if word[k:end] in numbers]
+            logs.append(np.logaddexp.reduce(ways or [logs[end - 1] + np.log(UNSEEN)]))
+        assert np.allclose(log_likelihoods([word], index, numbers, chances)[0], logs[-1])
+
+
 def test_languages_are_told_apart_by_text_alone(spark, vocabulary):
     known = {"en": "the house is near the water and the old road", "de": "das haus ist nah am wasser und der alten straße"}
     rnd = random.Random(2)

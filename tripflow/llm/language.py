@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.lattice import PieceIndex, by_length
+from tripflow.llm.lattice import LONG_WORD, PieceIndex, word_batches
 from tripflow.llm.storage import read, stored
 from tripflow.llm.vocabulary import SPACE, Vocabulary, load_vocabulary
 from tripflow.llm.words import WordMemo, slices
@@ -27,8 +27,6 @@ TRAINING_ROWS = 1500
 ROUNDS = 3
 # Probability of a character that no piece covers.
 UNSEEN = 1e-7
-# Longer words are scored in runs of this many characters.
-RUN = 24
 HOLD_OUT = 5
 
 
@@ -42,36 +40,60 @@ class LanguageModels:
     chances: np.ndarray
 
 
-def runs(text: str) -> list[str]:
-    """Words of a lower-cased text, each after the mark of its space, in runs
-    of at most ``RUN`` characters."""
-    words = [SPACE + word for word in text.lower().split()]
-    if any(len(word) > RUN for word in words):
-        words = [word[i : i + RUN] for word in words for i in range(0, len(word), RUN)]
-    return words
+def marked_words(text: str) -> list[str]:
+    """Words of a lower-cased text, each after the mark of its space."""
+    return [SPACE + word for word in text.lower().split()]
 
 
-def forward(index: PieceIndex, codes: np.ndarray, chances: np.ndarray, edges: list | None = None) -> np.ndarray:
+def runs(words: list[str]) -> list[str]:
+    """Words to learn from, long ones in runs that batches can hold."""
+    return [word[i : i + LONG_WORD] for word in words for i in range(0, len(word), LONG_WORD)]
+
+
+def forward(index: PieceIndex, codes: np.ndarray, sizes: np.ndarray, chances: np.ndarray, edges: list | None = None) -> np.ndarray:
     """Probability of each word's beginnings, over all segmentations, by
     end, word and language. ``edges`` collects the lattice's edges."""
     total = np.zeros((codes.shape[1] + 1, len(codes), chances.shape[1]))
     total[0] = 1
-    for start, end, pieces in index.edges(codes):
-        hit = np.flatnonzero((pieces < index.none) | (start == end - 1))
-        gain = chances[pieces[hit]]
+    for start, end, hit, pieces in index.edges(codes, sizes):
+        gain = chances[pieces]
         if start == end - 1:
             gain = np.maximum(gain, UNSEEN)
         total[end, hit] += total[start, hit] * gain
         if edges is not None:
-            edges.append((start, end, hit, pieces[hit], gain))
+            edges.append((start, end, hit, pieces, gain))
     return total
 
 
-def log_likelihoods(words: list[str], index: PieceIndex, chances: np.ndarray) -> np.ndarray:
+def long_word_likelihood(word: str, numbers: dict[str, int], longest: int, chances: np.ndarray) -> np.ndarray:
+    """Log-probability of a word of any length in each language. Only the
+    beginnings that the next piece can follow are held, scaled together."""
+    total, scale = {0: np.ones(chances.shape[1])}, np.zeros(chances.shape[1])
+    for end in range(1, len(word) + 1):
+        now = np.zeros(chances.shape[1])
+        for start in range(max(0, end - longest), end):
+            piece = numbers.get(word[start:end], -1)
+            if start == end - 1:
+                now += total[start] * np.maximum(chances[piece], UNSEEN)
+            elif piece >= 0:
+                now += total[start] * chances[piece]
+        total[end] = now
+        total.pop(end - longest, None)
+        if end % LONG_WORD == 0:
+            most = np.max(list(total.values()), axis=0)
+            scale += np.log(most)
+            total = {place: chance / most for place, chance in total.items()}
+    return np.log(total[len(word)]) + scale
+
+
+def log_likelihoods(words: list[str], index: PieceIndex, numbers: dict[str, int], chances: np.ndarray) -> np.ndarray:
     """Log-probability of each word in each language."""
     out = np.zeros((len(words), chances.shape[1]))
-    for at, codes in by_length(words):
-        out[at] = np.log(forward(index, codes, chances)[-1])
+    for at, codes, sizes in word_batches(words):
+        out[at] = np.log(forward(index, codes, sizes, chances)[sizes, np.arange(len(at))])
+    for i, word in enumerate(words):
+        if len(word) > LONG_WORD:
+            out[i] = long_word_likelihood(word, numbers, index.longest, chances)
     return out
 
 
@@ -79,11 +101,11 @@ def expected_pieces(words: list[str], times: np.ndarray, index: PieceIndex, chan
     """How often each piece is expected in words that occur ``times``, under
     one language's ``chances``."""
     counts = np.zeros(index.none + 1)
-    for at, codes in by_length(words):
+    for at, codes, sizes in word_batches(words):
         edges: list = []
-        total = forward(index, codes, chances, edges)
-        after = np.zeros_like(total)
-        after[-1] = (times[at] / total[-1, :, 0])[:, None]
+        total = forward(index, codes, sizes, chances, edges)
+        after, each = np.zeros_like(total), np.arange(len(at))
+        after[sizes, each] = (times[at] / total[sizes, each, 0])[:, None]
         for start, end, hit, pieces, gain in reversed(edges):
             share = gain * after[end, hit]
             counts += np.bincount(pieces, (total[start, hit] * share)[:, 0], index.none + 1)
@@ -117,7 +139,7 @@ def train_languages(docs: DataFrame, vocabulary: Vocabulary, rows: int = TRAININ
             for batch in batches:
                 for lang, texts in batch.groupby("lang")["text"]:
                     for part in slices(texts):
-                        words, times = np.unique([w for text in part for w in runs(text)], return_counts=True)
+                        words, times = np.unique(runs([w for text in part for w in marked_words(text)]), return_counts=True)
                         column = languages.index(lang)
                         counts = expected_pieces(words.tolist(), times, index, chances[:, [column]])
                         used = np.flatnonzero(counts)
@@ -142,11 +164,12 @@ def language(text: Column | str, models: LanguageModels) -> Column:
     @F.pandas_udf("lang_pred string, score double")
     def name(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         index = PieceIndex(models.pieces)
-        memo = WordMemo(lambda words: log_likelihoods(words, index, models.chances))
+        numbers = {piece: i for i, piece in enumerate(models.pieces)}
+        memo = WordMemo(lambda words: log_likelihoods(words, index, numbers, models.chances))
         for texts in batches:
             found = []
             for part in slices(texts):
-                words = [runs(text) for text in part]
+                words = [marked_words(text) for text in part]
                 memo.learn(words)
                 for text, own in zip(part, words):
                     if not models.languages or not any(map(str.isalpha, text)):

@@ -1,7 +1,9 @@
 """The lattice of vocabulary pieces over batches of words.
 
-All words of a batch that have one length are a matrix of code points. A
-substring is looked up by a rolling hash, for every word at once.
+The words of a batch are a matrix of code points, the longest first. A
+substring is looked up by a rolling hash, for every word at once that is long
+enough to have it. Single long words are walked through one character at a
+time instead, as a batch of one gains nothing.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 
 BASE = np.uint64(0x100000001B3)
+# Words with more characters are not handled in batches.
+LONG_WORD = 40
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -37,34 +41,43 @@ class PieceIndex:
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[hashes >> np.uint64(42)] = True
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Piece numbers of rolling hashes; ``none`` for anything else."""
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which rolling hashes are pieces, and their numbers."""
         hashes = _mixed(hashes)
-        out = np.full(len(hashes), self.none, np.int64)
         hit = np.flatnonzero(self.maybe[hashes >> np.uint64(42)])
-        at = np.minimum(np.searchsorted(self.hashes, hashes[hit]), self.none - 1)
-        out[hit] = np.where(self.hashes[at] == hashes[hit], self.order[at], self.none)
-        return out
+        hashes = hashes[hit]
+        at = np.minimum(np.searchsorted(self.hashes, hashes), self.none - 1)
+        same = self.hashes[at] == hashes
+        return hit[same], self.order[at[same]]
 
-    def edges(self, codes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Yield ``(start, end, piece numbers)`` for each substring of the
-        words in ``codes``, by rising end."""
+    def edges(self, codes: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Yield ``(start, end, words, piece numbers)`` for the substrings of
+        the words in ``codes`` that are pieces, by rising end. Single characters
+        always have an edge, numbered ``none`` if they are no piece."""
         rolling = []
         for end in range(1, codes.shape[1] + 1):
-            rolling.append(np.zeros(len(codes), np.uint64))
+            long_enough = np.searchsorted(-sizes, -end, "right")
+            letters = codes[:long_enough, end - 1] + np.uint64(1)
+            rolling.append(np.zeros(long_enough, np.uint64))
             for start in range(max(0, end - self.longest), end):
-                rolling[start] = rolling[start] * BASE + codes[:, end - 1] + np.uint64(1)
-                yield start, end, self.find(rolling[start])
+                rolling[start] = rolling[start][:long_enough] * BASE + letters
+                hit, pieces = self.find(rolling[start])
+                if start == end - 1:
+                    every = np.full(long_enough, self.none)
+                    every[hit] = pieces
+                    hit, pieces = np.arange(long_enough), every
+                yield start, end, hit, pieces
 
 
-def by_length(words: list[str], chars: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield positions and code point matrices of words of equal length, of
-    about ``chars`` characters at most or one word."""
+def word_batches(words: list[str], chars: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield positions, code point matrices and lengths of all words of at
+    most ``LONG_WORD`` characters, longest first, ``chars`` cells at a time."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    order = np.argsort(lengths, kind="stable")
-    for part in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-        rows = max(1, chars // max(1, lengths[part[0]])) if len(part) else 1
-        for first in range(0, len(part), rows):
-            at = part[first : first + rows]
-            text = "".join([words[i] for i in at])
-            yield at, np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(len(at), -1).astype(np.uint64)
+    order = np.argsort(-lengths, kind="stable")
+    first = int((lengths > LONG_WORD).sum())
+    while first < len(words):
+        width = max(1, int(lengths[order[first]]))
+        at = order[first : first + max(1, chars // width)]
+        text = "".join([words[i].ljust(width, "\0") for i in at])
+        yield at, np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(len(at), -1).astype(np.uint64), lengths[at]
+        first += len(at)

@@ -16,11 +16,11 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.lattice import PieceIndex, by_length
+from tripflow.llm.lattice import LONG_WORD, PieceIndex, word_batches
 from tripflow.llm.storage import read
 from tripflow.llm.vocabulary import SPACE, Vocabulary, load_vocabulary
 from tripflow.llm.words import WordMemo, slices
@@ -30,7 +30,9 @@ ENCODED = (
     "ids array<int>, score double, alternatives array<struct<score:double,changes:array<struct<place:int,length:int,ids:array<int>>>>>, "
     "restored boolean"
 )
-START, LENGTH, SCORE, GAP = range(4)
+ALTERNATIVES = pa.list_(pa.struct([
+    ("score", pa.float64()), ("changes", pa.list_(pa.struct([("place", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
+START, LENGTH, SCORE, GAP, RESTORED = range(5)
 RUNS = re.compile(" *[^ ]+| +")
 
 
@@ -63,89 +65,136 @@ class Segmenter:
             self.spelling[i] = piece.encode()
         for b, i in enumerate(vocabulary.byte_ids):
             self.spelling[i] = bytes([b])
+        self.spelled_bytes = np.fromiter(map(len, self.spelling), np.int64, len(self.spelling))
         self.n_best = lru_cache(10_000)(self.search)
 
     def decode(self, ids: list[int]) -> str:
         """Text of a sequence of identifiers."""
-        return b"".join(map(self.spelling.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return self.spell(ids).decode("utf-8", "replace")[1:]
+
+    def spell(self, ids: list[int]) -> bytes:
+        """Bytes that a sequence of identifiers stands for."""
+        return b"".join(map(self.spelling.__getitem__, ids))
 
     def spelled(self, text: str) -> list[int]:
         return [self.byte_ids[b] for b in text.encode()]
 
     def best(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Best cuts of words: all their identifiers in one array, and a row
-        per word with START, LENGTH, SCORE and GAP (how much less the
-        second-best cut scores, infinite if there is none)."""
-        rows_of, flat, size_so_far = np.zeros((len(words), 4)), [np.empty(0, np.int32)], 0
-        for at, codes in by_length(words):
-            rows, size = codes.shape
-            score, back = np.full((size + 1, rows), -np.inf), np.zeros((size + 1, rows), np.int64)
-            piece = np.zeros((size + 1, rows), np.int64)
+        per word with START, LENGTH, SCORE, GAP (how much less the second-best
+        cut scores, infinite if there is none) and RESTORED (whether decoding
+        gives the word back)."""
+        rows_of, flat, size_so_far = np.zeros((len(words), 5)), [np.empty(0, np.int32)], 0
+
+        def keep(at: np.ndarray | list[int], ids: np.ndarray, lengths: np.ndarray) -> None:
+            """Note the cuts of the words at ``at``, which lie one after the other in ``ids``."""
+            nonlocal size_so_far
+            own = [words[i] for i in at]
+            ends = np.cumsum(lengths)
+            sizes = np.r_[0, np.cumsum(self.spelled_bytes[ids])]
+            same_bytes = self.spell(ids.tolist()) == "".join(own).encode()
+            rows_of[at, START], rows_of[at, LENGTH] = size_so_far + ends - lengths, lengths
+            rows_of[at, RESTORED] = same_bytes & (sizes[ends] - sizes[ends - lengths] == np.fromiter(map(len, map(str.encode, own)), np.int64, len(own)))
+            flat.append(ids)
+            size_so_far += len(ids)
+
+        for at, codes, sizes in word_batches(words):
+            width, every = codes.shape[1], np.arange(len(at))
+            score, back = np.full((width + 1, len(at)), -np.inf), np.zeros((width + 1, len(at)), np.int64)
+            piece = np.zeros((width + 1, len(at)), np.int64)
             score[0] = 0
             edges = []
-            for start, end, pieces in self.index.edges(codes):
+            for start, end, hit, pieces in self.index.edges(codes, sizes):
                 gain = self.scores[pieces]
                 if start == end - 1:
                     gain = np.maximum(gain, self.unknown)
-                hit = np.flatnonzero(gain > -np.inf)
-                edges.append((start, end, hit, gain[hit]))
-                hit = hit[score[start, hit] + gain[hit] > score[end, hit]]
-                score[end, hit], back[end, hit], piece[end, hit] = score[start, hit] + gain[hit], start, pieces[hit]
-            place, on_path, steps = np.full(rows, size), np.zeros((size + 1, rows), bool), []
-            every = np.arange(rows)
+                edges.append((start, end, hit, gain))
+                reached = score[start, hit] + gain
+                better = reached > score[end, hit]
+                hit = hit[better]
+                score[end, hit], back[end, hit], piece[end, hit] = reached[better], start, pieces[better]
+            place, on_path, steps = sizes.copy(), np.zeros((width + 1, len(at)), bool), []
             while place.any():
                 on_path[place, every] = True
                 found = np.where(place > 0, self.ids[piece[place, every]], -2)
                 steps.append(np.where(found == -1, -2 - place, found))
-                place = back[place, every]
-            after, second = np.full((size + 1, rows), -np.inf), np.full(rows, -np.inf)
-            after[size] = 0
+                place = np.where(place > 0, back[place, every], 0)
+            after, second = np.full((width + 1, len(at)), -np.inf), np.full(len(at), -np.inf)
+            after[sizes, every] = 0
             for start, end, hit, gain in reversed(edges):
                 through = gain + after[end, hit]
                 after[start, hit] = np.maximum(after[start, hit], through)
                 other = ~(on_path[end, hit] & (back[end, hit] == start))
                 second[hit[other]] = np.maximum(second[hit[other]], through[other] + score[start, hit[other]])
-            cuts = np.array(steps[::-1]).T
-            plain = cuts != -2
-            ids, lengths = cuts[plain], plain.sum(axis=1)
+            rows_of[at, SCORE] = score[sizes, every]
+            rows_of[at, GAP] = np.maximum(score[sizes, every] - second, 0)
+            found = np.array(steps[::-1], np.int32).reshape(-1, len(at)).T
+            plain = found != -2
+            ids, lengths = found[plain], plain.sum(axis=1)
             strange = np.flatnonzero(ids < -2)
             if len(strange):
+                # characters that no piece holds give way to their bytes
                 word = np.repeat(at, lengths)
                 spelled = [self.spelled(words[word[i]][-3 - ids[i]]) for i in strange]
                 times = np.ones(len(ids), np.int64)
                 times[strange] = list(map(len, spelled))
-                lengths = np.add.reduceat(times, np.cumsum(lengths) - lengths)
-                ids, places = np.repeat(ids, times), (np.cumsum(times) - times)[strange]
-                for place, own in zip(places, spelled):
-                    ids[place : place + len(own)] = own
-            flat.append(ids.astype(np.int32))
-            rows_of[at, START], rows_of[at, LENGTH] = size_so_far + np.cumsum(lengths) - lengths, lengths
-            rows_of[at, SCORE], rows_of[at, GAP] = score[size], np.maximum(score[size] - second, 0)
-            size_so_far += len(ids)
+                ends = np.r_[0, np.cumsum(times)]
+                last = np.cumsum(lengths)
+                ids, lengths = np.repeat(ids, times), ends[last] - ends[last - lengths]
+                for i, own in zip(strange, spelled):
+                    ids[ends[i] : ends[i + 1]] = own
+            keep(at, ids, lengths)
+        for i, word in enumerate(words):
+            if len(word) > LONG_WORD:
+                (score, ids), *second = self.search(word, 2)
+                rows_of[i, SCORE], rows_of[i, GAP] = score, score - second[0][0] if second else np.inf
+                keep([i], np.array(ids, np.int32), np.array([len(ids)]))
         return np.concatenate(flat), rows_of
 
+    def into(self, word: str, end: int) -> Iterator[tuple[int, float]]:
+        """Where pieces of a word that end at ``end`` start, and their scores."""
+        for start in range(max(0, end - self.index.longest), end):
+            i = self.number.get(word[start:end])
+            if i is not None:
+                yield start, float(self.scores[i])
+            elif start == end - 1:
+                yield start, self.unknown
+
     def search(self, word: str, count: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``count`` best cuts of a word, as (score, identifiers)."""
-        best = [0.0] + [-np.inf] * len(word)
-        into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in best]
+        """The ``count`` best cuts of a word, as (score, identifiers).
+
+        A way is taken up with its best piece only, and its next best piece
+        when that turn comes, so the agenda stays as short as the cuts are.
+        Of equally good ways the newest goes first, straight to a whole cut.
+        """
+        best = [0.0]
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.index.longest), end):
-                i = self.number.get(word[start:end])
-                if i is not None:
-                    into[end].append((start, float(self.scores[i]), (int(self.ids[i]),)))
-                elif start == end - 1:
-                    into[end].append((start, self.unknown, tuple(self.spelled(word[start]))))
-            best[end] = max(best[start] + gain for start, gain, _ in into[end])
-        found, turn = [], 0
-        agenda = [(-best[-1], 0, len(word), 0.0, ())]
+            best.append(max(best[start] + gain for start, gain in self.into(word, end)))
+
+        def way(place: int, score: float, rest: tuple | None, rank: int, choices: list) -> tuple:
+            start, gain = choices[rank]
+            return -round(best[start] + gain + score, 9), -next(turns), place, score, rest, rank, choices
+
+        def choices(place: int) -> list[tuple[int, float]]:
+            return sorted(self.into(word, place), key=lambda edge: best[edge[0]] + edge[1], reverse=True)
+
+        turns = iter(range(1 << 62))
+        found, agenda = [], [way(len(word), 0.0, None, 0, choices(len(word)))] if word else []
         while agenda and len(found) < count:
-            _, _, place, score, ids = heapq.heappop(agenda)
-            if place == 0:
-                found.append((score, ids))
+            _, _, place, score, rest, rank, own = heapq.heappop(agenda)
+            if rank + 1 < len(own):
+                heapq.heappush(agenda, way(place, score, rest, rank + 1, own))
+            start, gain = own[rank]
+            rest = (word[start:place], rest)
+            if start:
+                heapq.heappush(agenda, way(start, score + gain, rest, 0, choices(start)))
                 continue
-            for start, gain, own in into[place]:
-                turn += 1
-                heapq.heappush(agenda, (-(best[start] + gain + score), turn, start, gain + score, own + ids))
+            ids: list[int] = []
+            while rest:
+                text, rest = rest
+                i = self.number.get(text)
+                ids.extend(self.spelled(text) if i is None else [int(self.ids[i])])
+            found.append((score + gain, tuple(ids)))
         return found
 
 
@@ -196,7 +245,8 @@ def text_alternatives(segmenter: Segmenter, words: list[str], cuts: np.ndarray,
     ways: list[tuple[float, tuple]] = [(0.0, ())]
     for i in nearest.tolist():
         best = tuple(ids[ends[i] - lengths[i] : ends[i]].tolist())
-        own = [(score - cuts[i, SCORE], other) for score, other in segmenter.n_best(words[i], count + 1) if other != best]
+        cut = segmenter.n_best if len(words[i]) <= LONG_WORD else segmenter.search
+        own = [(score - cuts[i, SCORE], other) for score, other in cut(words[i], count + 1) if other != best]
         own = [(0.0, None), *own[: count - 1]]
         ways = heapq.nlargest(count, ((a + b, path if other is None else (*path, (i, other))) for a, path in ways for b, other in own), key=lambda way: way[0])
     total = cuts[:, SCORE].sum()
@@ -211,28 +261,42 @@ def encode(text: Column | str, vocabulary: Vocabulary, n_best: int = N_BEST) ->
     ``alternatives`` (see ``text_alternatives``) and ``restored``, whether
     decoding gives the text back. Null and empty texts have no pieces."""
 
-    @F.pandas_udf(ENCODED)
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(ENCODED)
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         segmenter = Segmenter(vocabulary)
         memo = CutMemo(segmenter)
         for texts in batches:
-            for part in slices(texts):
-                found = []
-                split = [split_words(text) for text in part]
+            for part in slices(text.as_py() for text in texts):
+                split = list(map(split_words, part))
                 memo.learn(split)
-                for text, words in zip(part, split):
-                    if not words:
-                        found.append((np.empty(0, np.int32), 0.0, [], True))
-                        continue
+                ids, scores, others, restored = [np.empty(0, np.int32)], [], [], []
+                for words in split:
                     cuts = memo.of(words)
-                    ids = memo.ids(cuts)
-                    alternatives = text_alternatives(segmenter, words, cuts, ids, n_best) if n_best > 1 else []
-                    found.append((ids, float(cuts[:, SCORE].sum()), alternatives, segmenter.decode(ids.tolist()) == text))
-                yield pd.DataFrame(found, columns=["ids", "score", "alternatives", "restored"])
+                    ids.append(memo.ids(cuts))
+                    scores.append(cuts[:, SCORE].sum())
+                    others.append(text_alternatives(segmenter, words, cuts, ids[-1], n_best) if words and n_best > 1 else [])
+                    restored.append(bool(cuts[:, RESTORED].all()))
+                ends = np.cumsum(list(map(len, ids)), dtype=np.int32)
+                yield pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(scores, pa.float64()), pa.array(others, ALTERNATIVES), pa.array(restored)],
+                    ["ids", "score", "alternatives", "restored"])
 
     return cut.asNondeterministic()(text)  # so that reading several fields doesn't repeat the work
 
 
+def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
+    """Text of an array of piece identifiers, the inverse of ``encode``. Null
+    gives null, and bytes that are no UTF-8 the replacement character."""
+
+    @F.arrow_udf("string")
+    def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        segmenter = Segmenter(vocabulary)
+        for arrays in batches:
+            yield pa.array([None if row.as_py() is None else segmenter.decode(row.as_py()) for row in arrays], pa.string())
+
+    return join(ids)
+
+
 def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     """Pieces of every document (``doc_id``, ``text``); other columns are
     ignored and repeated rows stay."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 # Characters handled together: bounds what a task holds besides its batch.
@@ -38,7 +39,8 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def slices(texts: Iterable[str | None], chars: int = SLICE_CHARS) -> Iterator[list[str]]:
     """Cut a column of texts into lists of about ``chars`` characters; null
-    becomes the empty text."""
+    becomes the empty text. At its end, freed memory goes back to the system:
+    Python workers outlive their stage, and the next one may need it."""
     part, size = [], 0
     for text in texts:
         text = text if isinstance(text, str) else ""
@@ -49,6 +51,8 @@ def slices(texts: Iterable[str | None], chars: int = SLICE_CHARS) -> Iterator[li
             part, size = [], 0
     if part:
         yield part
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 class WordMemo:
