@@ -52,10 +52,19 @@ def test_empty_batch_empties_the_interval_and_keeps_other_days(spark):
     assert got == [1, 3]
 
 
-def test_interval_bounds_must_be_midnights(spark):
-    rows = spark.createDataFrame([(datetime(2024, 1, 1, 5), date(2024, 1, 1))], "ts timestamp_ntz, d date")
+def test_an_interval_within_days_keeps_the_rest_of_them(spark):
+    ddl = "ts timestamp_ntz, v int, d date"
+    row = lambda day, hour, v: (datetime(2024, 1, day, hour), v, date(2024, 1, day))
+    target = f"{new_root()}/t"
+    rows = spark.createDataFrame([row(1, 9, 1), row(1, 10, 2), row(1, 14, 3), row(2, 5, 4)], ddl)
+    replace_time_interval(rows, target, "d", datetime(2024, 1, 1), datetime(2024, 1, 3))
+    new = spark.createDataFrame([row(1, 12, 5)], ddl)
+    replace_time_interval(new, target, "d", datetime(2024, 1, 1, 10), datetime(2024, 1, 1, 14), "ts")
+    assert sorted(r["v"] for r in spark.read.parquet(target).collect()) == [1, 3, 4, 5]
+    replace_time_interval(new.limit(0), target, "d", datetime(2024, 1, 1, 13), datetime(2024, 1, 2, 6), "ts")
+    assert sorted(r["v"] for r in spark.read.parquet(target).collect()) == [1, 5]
     with pytest.raises(ValueError):
-        replace_time_interval(rows, f"{new_root()}/t", "d", datetime(2024, 1, 1, 6), datetime(2024, 1, 2))
+        replace_time_interval(new, target, "d", datetime(2024, 1, 1, 6), datetime(2024, 1, 2))
 
 
 def _canonical(spark, rows):

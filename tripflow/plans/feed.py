@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.money import exact_sum_double
 from tripflow.functions.timefmt import parse_wall_time
 from tripflow.operators.aggregates import conditional_share
-from tripflow.sinks.writers import full_refresh
+from tripflow.sinks.versioned import VersionedTable
 from tripflow.sources.feed import scan_paged_json
 from tripflow.tables import FEED, read_table
 from tripflow.workspace import new_run_dir
@@ -19,12 +19,12 @@ def feed_records(spark: SparkSession, root: str) -> DataFrame:
     return scan_paged_json(read_table(spark, root, FEED))
 
 
-def feed_records_load(spark: SparkSession, root: str) -> DataFrame:
-    """Job: load the feed records into a records table, replacing it, and
-    return the table."""
-    path = new_run_dir(spark, "feed_records")
-    full_refresh(feed_records(spark, root), path)
-    return spark.read.parquet(path)
+def feed_records_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Job: load the feed records into the table at ``target``, a new one by
+    default, in place of what it held, and return the table."""
+    table = VersionedTable(target or new_run_dir(spark, "feed_records"))
+    table.replace(feed_records(spark, root))
+    return table.read(spark)
 
 
 def feed_total_tips(spark: SparkSession, root: str) -> DataFrame:

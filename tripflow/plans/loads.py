@@ -27,6 +27,7 @@ from tripflow.sinks.incremental import merge_insert_missing
 from tripflow.sinks.writers import (
     create_table_as,
     ensure_table,
+    register_partitions,
     table_name_for,
     write_partitioned_clustered,
     write_repartitioned,
@@ -89,7 +90,7 @@ def month_rows(spark: SparkSession, root: str, service: str, month: str) -> Data
 
 
 def load_trips_and_zones(spark: SparkSession, root: str, month: str = "2024-03",
-                         batch_rows: int = 100_000) -> DataFrame:
+                         batch_rows: int = 100_000, trips_table: str = "yellow_month", zones_table: str = "zone_lookup") -> DataFrame:
     """Job: replace a trips table and a zones table and fill them.
 
     Each table is first recreated empty from the frame's schema, then rows
@@ -101,11 +102,10 @@ def load_trips_and_zones(spark: SparkSession, root: str, month: str = "2024-03",
     trips = month_rows(spark, root, "yellow", month).select(*YELLOW_TRIP_COLUMNS)
     zones = read_table(spark, root, ZONES)
     base = new_run_dir(spark, "trips_and_zones")
-    trips_name, zones_name = new_table_name("yellow_trips"), new_table_name("zones")
-    for df, name in ((trips, trips_name), (zones, zones_name)):
+    for df, name in ((trips, trips_table), (zones, zones_table)):
         create_table_as(df.limit(0), name, path=f"{base}/{name}")
         df.write.option("maxRecordsPerFile", batch_rows).insertInto(name)
-    return spark.table(trips_name)
+    return spark.table(trips_table)
 
 
 # ---------------------------------------------------------------- monthly merge
@@ -126,9 +126,10 @@ def merge_month(source: DataFrame, target_path: str) -> None:
     date (declared first if absent): rows whose ``unique_row_id`` is absent
     are appended."""
     rows = source.withColumn(MERGE_PARTITION, F.to_date("tpep_pickup_datetime"))
-    ensure_table(source.sparkSession, table_name_for(target_path, "trips_merge"), rows.schema,
-                 target_path, [MERGE_PARTITION])
+    name = ensure_table(source.sparkSession, table_name_for(target_path, "trips_merge"), rows.schema,
+                        target_path, [MERGE_PARTITION])
     merge_insert_missing(rows, target_path, "unique_row_id", [MERGE_PARTITION])
+    register_partitions(source.sparkSession, name)
 
 
 def read_merge_target(spark: SparkSession, target_path: str) -> DataFrame:
@@ -305,14 +306,13 @@ def monthly_table_row_counts(spark: SparkSession, root: str, year: int = 2024) -
     ).select("service", "year", "files", "row_count")
 
 
-def load_payment_lookup(spark: SparkSession, root: str) -> DataFrame:
+def load_payment_lookup(spark: SparkSession, root: str, table: str = "payment_lookup") -> DataFrame:
     """Job: load the payment seed typed, check id present and unique and
-    name present, and only then replace the lookup table."""
+    name present, and only then replace the lookup table ``table``."""
     seed = load_seed(spark, table_path(root, PAYMENTS), PAYMENT_LOOKUP_SCHEMA)
     enforce(run_checks(spark, seed, [check_not_null("payment_type_id"), check_unique("payment_type_id"),
                                      check_not_null("payment_type_name")], layer="payment_lookup"))
-    name = new_table_name("payment_lookup")
-    return create_table_as(seed, name, path=new_run_dir(spark, name))
+    return create_table_as(seed, table, path=new_run_dir(spark, table))
 
 
 # Reference SQL (DuckDB) over the raw tables.

@@ -112,7 +112,7 @@ def load_staging(staged: DataFrame, target_path: str, start, end) -> StructType:
     """Replace the days of ``[start, end)`` in the staging table; returns
     the stored schema."""
     rows = staged.withColumn(DAY_PARTITION, F.to_date("pickup_datetime"))
-    replace_time_interval(rows, target_path, DAY_PARTITION, start, end)
+    replace_time_interval(rows, target_path, DAY_PARTITION, start, end, "pickup_datetime")
     return rows.schema
 
 

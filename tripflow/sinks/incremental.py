@@ -16,7 +16,7 @@ but each is idempotent, so a failed run is repaired by running it again.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,38 +69,42 @@ def delete_insert(batch: DataFrame, target_path: str, partition_by: Sequence[str
     )
 
 
-def midnight(v) -> datetime:
-    """``v`` as a datetime, checked to be a midnight."""
+def as_moment(v) -> datetime:
+    """``v``, a moment, a day or the text of one, as a datetime."""
     if isinstance(v, str):
         v = datetime.fromisoformat(v)
-    if isinstance(v, date) and not isinstance(v, datetime):
-        v = datetime.combine(v, time())
-    if v.time() != time():
-        raise ValueError(f"interval bound {v} is not at midnight; whole days are replaced")
-    return v
+    return v if isinstance(v, datetime) else datetime.combine(v, time())
 
 
-def replace_time_interval(new_rows: DataFrame, target_path: str, part_col: str,
-                          start, end) -> None:
-    """Replace the days ``[start, end)`` of a table partitioned by the date
+def replace_time_interval(new_rows: DataFrame, target_path: str, part_col: str, start, end,
+                          time_col: str | None = None) -> None:
+    """Replace the rows of ``[start, end)`` in a table partitioned by the date
     column ``part_col`` with ``new_rows`` (which must all fall inside).
 
-    Bounds must be midnights, so no day is partly inside. Days present in the
-    target that get no new rows are emptied, so an empty batch empties the
-    interval; days outside it are untouched.
+    Where a bound is no midnight, ``time_col`` names the column it applies to,
+    and the rest of that day is kept. Days present in the target that get no
+    rows are emptied, so an empty batch empties the interval; days outside it
+    are untouched.
     """
     spark = new_rows.sparkSession
-    lo, hi = midnight(start).date(), midnight(end).date()
+    lo, hi = as_moment(start), as_moment(end)
+    whole_days = lo.time() == hi.time() == time()
+    if not whole_days and time_col is None:
+        raise ValueError(f"{lo} to {hi} are no whole days, and no time column is given")
     target = read_if_exists(spark, target_path, new_rows.schema)
     stale: list = []
     rows = new_rows
     if target is not None and part_col in target.columns:
-        in_range = (F.col(part_col) >= F.lit(lo)) & (F.col(part_col) < F.lit(hi))
+        in_range = (F.col(part_col) >= F.lit(lo.date())) & (F.col(part_col) <= F.lit((hi - timedelta(microseconds=1)).date()))
         # partition values only: the scan reads no data column
         existing = {r[0] for r in target.where(in_range).select(part_col).distinct().collect()}
         if existing:
+            if not whole_days:
+                edges = [F.lit(day) for day in {lo.date(), hi.date()}]
+                inside = (F.col(time_col) >= wall_literal(lo)) & (F.col(time_col) < wall_literal(hi))
+                rows = target.where(in_range & F.col(part_col).isin(edges) & ~F.coalesce(inside, F.lit(False))).unionByName(new_rows)
             # cut lineage so the new rows are computed once for both uses
-            rows = new_rows.checkpoint(eager=True)
+            rows = rows.checkpoint(eager=True)
             written = {r[0] for r in rows.select(part_col).distinct().collect()}
             stale = sorted(existing - written)
     delete_insert(rows, target_path, [part_col])
@@ -108,24 +112,3 @@ def replace_time_interval(new_rows: DataFrame, target_path: str, part_col: str,
         empty = rows.limit(0).drop(part_col)
         for d in stale:
             empty.write.mode("overwrite").parquet(f"{target_path}/{part_col}={d.isoformat()}")
-
-
-def replace_rows_in_interval(new_rows: DataFrame, target_path: str, col: str, low, high) -> None:
-    """Replace the rows of a small table whose ``col`` lies in
-    ``[low, high)`` with ``new_rows``; other rows are kept and the table is
-    rewritten whole.
-
-    Meant for report tables, whose size grows with the number of days and
-    keys, not with the data. The kept rows are read from the table being
-    replaced, so the new content is checkpointed into the shared folder
-    first; an empty batch empties the interval.
-    """
-    spark = new_rows.sparkSession
-    target = read_if_exists(spark, target_path, new_rows.schema)
-    content = new_rows
-    if target is not None:
-        c = F.col(col)
-        inside = (c >= wall_literal(low)) & (c < wall_literal(high))
-        kept = target.where(~F.coalesce(inside, F.lit(False))).select(*new_rows.columns)
-        content = kept.unionByName(new_rows).checkpoint(eager=True)
-    content.write.mode("overwrite").parquet(target_path)

@@ -32,7 +32,8 @@ def ensure_table(spark: SparkSession, name: str, schema: StructType, location: s
                  partition_by: Sequence[str] = ()) -> str:
     """Declare a Parquet table over ``location`` if it does not exist yet
     (partition columns last); returns the table name. Nothing is written:
-    writers fill the location and readers may use the name or the path."""
+    writers fill the location and readers may use the name or the path. After
+    writing new partitions, call :func:`register_partitions`."""
     cols = [f for f in schema.fields if f.name not in partition_by]
     cols += [schema[p] for p in partition_by]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cols)
@@ -41,6 +42,11 @@ def ensure_table(spark: SparkSession, name: str, schema: StructType, location: s
     return name
 
 
+def register_partitions(spark: SparkSession, name: str) -> None:
+    """Let readers by name see the partitions written to a table's location."""
+    spark.catalog.recoverPartitions(name)
+
+
 def table_name_for(location: str, label: str) -> str:
     """A stable catalog name for the table at ``location``, so declaring the
     same table again finds the existing one."""

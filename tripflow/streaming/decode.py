@@ -2,7 +2,8 @@
 
 A green trip message is decodable when its value is a JSON object whose
 ``lpep_pickup_datetime`` parses as ``yyyy-MM-dd HH:mm:ss``; a ride message
-when ``tpep_pickup_datetime`` is a number (epoch milliseconds). Other fields
+when ``tpep_pickup_datetime`` is a number (epoch milliseconds) of the years
+1 to 9999. Other fields
 that are missing, null or of the wrong type become NULL; extra fields are
 ignored. Undecodable messages go to a quarantine with their coordinates.
 """
@@ -35,6 +36,9 @@ _RIDE_WIRE = StructType(
     ]
 )
 
+# First and last millisecond of the years 1 to 9999.
+_FIRST_MILLIS, _LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "value"]
 
 
@@ -63,13 +67,16 @@ def decoded_green_trips(messages: DataFrame) -> DataFrame:
 def rides(messages: DataFrame) -> DataFrame:
     """All ride messages with decoded fields and a ``decodable`` flag."""
     m = decode_json(F.col("value"), _RIDE_WIRE)
+    # JSON readers take the text "NaN" for a number; it is in no range
+    millis = m["tpep_pickup_datetime"]
+    millis = F.when(~F.isnan(millis) & millis.between(_FIRST_MILLIS, _LAST_MILLIS), millis)
     return messages.where(F.col("topic") == RIDES).select(
         "topic", "partition", "offset", "timestamp", "value",
         m["PULocationID"].alias("PULocationID"),
         m["DOLocationID"].alias("DOLocationID"),
         m["trip_distance"].alias("trip_distance"),
         m["total_amount"].alias("total_amount"),
-        from_epoch_millis(F.floor(m["tpep_pickup_datetime"])).alias("pickup_datetime"),
+        from_epoch_millis(F.floor(millis)).alias("pickup_datetime"),
     ).withColumn("decodable", F.col("pickup_datetime").isNotNull())
 
 

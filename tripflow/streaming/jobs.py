@@ -18,6 +18,7 @@ from tripflow.functions.timefmt import epoch_micros
 from tripflow.operators.ranking import top_k, top_k_per_group
 from tripflow.operators.sessions import gap_sessions
 from tripflow.sinks.keyed import KeyedParquetSink, SingleRowSink
+from tripflow.sources.landed_topic import read_landed_stream
 from tripflow.sources.topic import GREEN_TRIPS, read_topic, read_topic_stream, table_glob
 from tripflow.streaming.decode import (
     GREEN_COLUMNS,
@@ -29,7 +30,7 @@ from tripflow.streaming.decode import (
     rides,
 )
 from tripflow.streaming.late import run_correct_late, run_drop_late
-from tripflow.streaming.sinks import append_files, for_each_batch, read_sink, run_until_caught_up
+from tripflow.streaming.sinks import append_files, for_each_batch, read_sink, run_in_steps, run_until_caught_up
 from tripflow.streaming.windows import revenue_totals, tip_totals, trip_counts, with_event_time
 from tripflow.tables import TOPIC, table_path
 from tripflow.workspace import new_run_dir
@@ -97,6 +98,19 @@ def decode_from_timestamp(spark: SparkSession, root: str,
     return decoded.where("decodable").select(*GREEN_COLUMNS)
 
 
+def stream_from_timestamp(spark: SparkSession, root: str, base: str, start: datetime = datetime(2024, 6, 15), steps: int = 8) -> DataFrame:
+    """The rows of :func:`decode_from_timestamp` as a stream into tables under
+    ``base``, which also get the undecodable messages. Run again with the same
+    ``base``, it adds what the topic got since."""
+    for name, pick in (("rows", lambda m: m.where("decodable").select(*GREEN_COLUMNS)), ("quarantine", quarantine)):
+        checkpoint = f"{base}/_checkpoints/{name}"
+        picked = pick(green_trips(read_landed_stream(spark, table_path(root, TOPIC), GREEN_TRIPS, checkpoint, start, steps)))
+        run_in_steps(spark, [append_files(picked, f"{base}/{name}", checkpoint)])
+        if name == "rows":
+            schema = picked.schema
+    return read_sink(spark, f"{base}/rows", schema)
+
+
 # ---------------------------------------------------------------- topic profiles
 
 
@@ -293,15 +307,20 @@ def longest_session(spark: SparkSession, root: str, gap_seconds: int = SESSION_G
 # ---------------------------------------------------------------- late events
 
 
+def _green_in_steps(spark: SparkSession, root: str, base: str) -> DataFrame:
+    return decoded_green_trips(read_landed_stream(spark, table_path(root, TOPIC), GREEN_TRIPS, f"{base}/_checkpoint"))
+
+
 def late_event_drop_windows(spark: SparkSession, root: str) -> DataFrame:
     """Job: green-trip messages per one-minute window, each window emitted
-    once; events more than five seconds behind are dropped."""
-    rows = decoded_green_trips(read_topic_stream(spark, topic_source(root), files_per_trigger=1))
-    return run_drop_late(spark, rows, new_run_dir(spark, "late_drop"))
+    once; events more than five seconds behind an earlier micro-batch's
+    latest are dropped."""
+    base = new_run_dir(spark, "late_drop")
+    return run_drop_late(spark, _green_in_steps(spark, root, base), base)
 
 
 def late_event_correction_windows(spark: SparkSession, root: str) -> DataFrame:
     """Job: green-trip messages per one-minute window, where events up to ten
     minutes late revise windows already published."""
-    rows = decoded_green_trips(read_topic_stream(spark, topic_source(root), files_per_trigger=1))
-    return run_correct_late(spark, rows, new_run_dir(spark, "late_correct"))
+    base = new_run_dir(spark, "late_correct")
+    return run_correct_late(spark, _green_in_steps(spark, root, base), base)

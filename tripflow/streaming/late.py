@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.sinks.keyed import KeyedParquetSink
-from tripflow.streaming.sinks import append_files, for_each_batch, read_sink, run_until_caught_up
+from tripflow.streaming.sinks import append_files, for_each_batch, read_sink, run_in_steps
 from tripflow.streaming.windows import trip_counts, with_event_time
 
 COLUMNS = ["window_start", "window_end", "num_trips"]
@@ -44,7 +44,7 @@ def run_drop_late(spark: SparkSession, rows: DataFrame, base: str, size: str = "
     """Run :func:`drop_late_windows` into an append-only file sink; returns
     the windows emitted so far."""
     out = drop_late_windows(rows, size, delay)
-    run_until_caught_up(spark, [append_files(out, f"{base}/windows", f"{base}/_checkpoint")])
+    run_in_steps(spark, [append_files(out, f"{base}/windows", f"{base}/_checkpoint")])
     return read_sink(spark, f"{base}/windows", out.schema)
 
 
@@ -54,6 +54,6 @@ def run_correct_late(spark: SparkSession, rows: DataFrame, base: str, size: str
     returns the sink."""
     out = correct_late_windows(rows, size, delay, lateness)
     sink = KeyedParquetSink(f"{base}/windows", ["window_start"])
-    run_until_caught_up(spark, [for_each_batch(out, sink.upsert, f"{base}/_checkpoint")])
+    run_in_steps(spark, [for_each_batch(out, sink.upsert, f"{base}/_checkpoint")])
     got = sink.read(spark)
     return (got if got is not None else spark.createDataFrame([], out.schema)).select(*COLUMNS)

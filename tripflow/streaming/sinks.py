@@ -31,16 +31,29 @@ def run_until_caught_up(spark: SparkSession, writers: list[DataStreamWriter],
     ``partitions``. The session setting is
     restored as soon as the queries have started.
     """
-    if not writers:
-        return
+    for q in _start(spark, [w.trigger(availableNow=True) for w in writers], partitions):
+        q.awaitTermination()
+
+
+def run_in_steps(spark: SparkSession, writers: list[DataStreamWriter], partitions: int = STATE_PARTITIONS) -> None:
+    """Like :func:`run_until_caught_up`, but in as many micro-batches as the
+    source deals out, so that watermarks advance between them."""
+    queries = _start(spark, [w.trigger(processingTime="0 seconds") for w in writers], partitions)
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+
+
+def _start(spark: SparkSession, writers: list[DataStreamWriter], partitions: int) -> list[StreamingQuery]:
     before = spark.conf.get(SHUFFLE_PARTITIONS)
     spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
     try:
-        queries: list[StreamingQuery] = [w.trigger(availableNow=True).start() for w in writers]
+        return [w.start() for w in writers]
     finally:
         spark.conf.set(SHUFFLE_PARTITIONS, before)
-    for q in queries:
-        q.awaitTermination()
 
 
 def append_files(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
