@@ -210,7 +210,7 @@ def split_words(text: str) -> list[str]:
 class CutMemo(WordMemo):
     """Remembers the best cuts of words, their identifiers in one array."""
 
-    def __init__(self, segmenter: Segmenter, limit: int = 250_000):
+    def __init__(self, segmenter: Segmenter, limit: int = 100_000):
         super().__init__(self._cut, limit)
         self.segmenter, self.flat, self.used = segmenter, np.empty(0, np.int32), 0
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 # Characters handled together: bounds what a task holds besides its batch.
-SLICE_CHARS = 1 << 21
+SLICE_CHARS = 1 << 19
 
 
 def word_hashes(data: bytes) -> np.ndarray:
@@ -62,7 +62,7 @@ class WordMemo:
     ``limit`` words the memo starts anew, so its memory stays bounded.
     """
 
-    def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = 250_000):
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = 100_000):
         self.compute, self.limit = compute, limit
         self.rows: dict[str, int] = {}
         self.values: np.ndarray | None = None
