@@ -121,11 +121,11 @@ def with_row_hash(df: DataFrame) -> DataFrame:
     )
 
 
-def merge_month(source: DataFrame, target_path: str) -> None:
+def merge_month(source: DataFrame, target_path: str, pickup: str = "tpep_pickup_datetime") -> None:
     """Insert-only merge of hashed rows into a target partitioned by pickup
     date (declared first if absent): rows whose ``unique_row_id`` is absent
     are appended."""
-    rows = source.withColumn(MERGE_PARTITION, F.to_date("tpep_pickup_datetime"))
+    rows = source.withColumn(MERGE_PARTITION, F.to_date(pickup))
     name = ensure_table(source.sparkSession, table_name_for(target_path, "trips_merge"), rows.schema,
                         target_path, [MERGE_PARTITION])
     merge_insert_missing(rows, target_path, "unique_row_id", [MERGE_PARTITION])
