@@ -146,5 +146,17 @@ def test_attachments_become_placeholders_in_order():
     blank = dict.fromkeys(["text", "uri", "width", "height", "seconds", "pages"])
     for part in ({"kind": "text", "text": "see "}, {"kind": "image", "uri": "a.png", "width": 56, "height": 29}, {"kind": "audio", "seconds": 2.0}, {"kind": "document", "pages": 3}, {"kind": None}):
         writer.visit(blank | part)
-    assert writer.text == "see <|image|><|audio|><|document|>"
+    assert writer.finish() == "see <|image|><|audio|><|document|>"
     assert [(a["place"], a["tokens"]) for a in writer.attachments] == [(4, 4), (13, 25), (22, 2400)]
+
+
+def test_marks_split_over_text_parts_stay_text():
+    rnd = random.Random(9)
+    # made-up texts of pieces of control marks, cut at random places
+    for _ in range(300):
+        text = "".join(rnd.choices(["<", "|", "\\", "end", "|>", "a", "<|"], k=12))
+        cuts = sorted(rnd.choices(range(len(text) + 1), k=3))
+        writer = PartWriter()
+        for start, end in zip([0, *cuts], [*cuts, len(text)]):
+            writer.visit({"kind": "text", "text": text[start:end]})
+        assert "<|" not in writer.finish() and unescape(writer.text) == text

@@ -44,13 +44,15 @@ class PartWriter:
     Tokens of an attachment: an image has one per square of ``patch`` pixels,
     audio ``per_second`` and a document ``per_page``; unknown sizes count as
     one unit. Parts of unknown kind are written as text, and fields that a part
-    lacks are read as null.
+    lacks are read as null. Texts that follow each other are escaped as one, so
+    that no control mark can arise where they meet.
     """
 
     patch: int = 28
     per_second: float = 12.5
     per_page: int = 800
     text: str = ""
+    said: list[str] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
 
     def visit(self, part: dict | None) -> None:
@@ -58,7 +60,7 @@ class PartWriter:
             getattr(self, f"visit_{part.get('kind')}", self.visit_text)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.text += escape(part.get("text") or "")
+        self.said.append(part.get("text") or "")
 
     def visit_image(self, part: dict) -> None:
         sides = (math.ceil((part.get(side) or self.patch) / self.patch) for side in ("width", "height"))
@@ -70,8 +72,14 @@ class PartWriter:
     def visit_document(self, part: dict) -> None:
         self._attach(part, (part.get("pages") or 1) * self.per_page)
 
+    def finish(self) -> str:
+        """Text of all parts so far."""
+        self.text += escape("".join(self.said))
+        self.said.clear()
+        return self.text
+
     def _attach(self, part: dict, tokens: int) -> None:
-        self.attachments.append({"kind": part["kind"], "uri": part.get("uri"), "place": len(self.text), "tokens": tokens})
+        self.attachments.append({"kind": part["kind"], "uri": part.get("uri"), "place": len(self.finish()), "tokens": tokens})
         self.text += f"<|{part['kind']}|>"
 
 
@@ -101,11 +109,12 @@ def format_turns(turns: DataFrame) -> DataFrame:
                 writer = PartWriter()
                 for part in row["parts"] or []:
                     writer.visit(part)
+                text = writer.finish()
                 head = f"{TURN}{escape(row['role'] or '')}{SAYS}"
                 learned = row["role"] == LEARNED_ROLE
                 rows.append({
-                    "conv_id": row["conv_id"], "turn": row["turn"], "formatted": head + writer.text + END,
-                    "loss_start": len(head) if learned else None, "loss_end": len(head + writer.text) if learned else None,
+                    "conv_id": row["conv_id"], "turn": row["turn"], "formatted": head + text + END,
+                    "loss_start": len(head) if learned else None, "loss_end": len(head + text) if learned else None,
                     "attachments": [a | {"place": a["place"] + len(head)} for a in writer.attachments],
                 })
             schema = schema or pa.schema([
