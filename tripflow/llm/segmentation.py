@@ -26,6 +26,8 @@ from tripflow.llm.vocabulary import SPACE, Vocabulary, load_vocabulary
 from tripflow.llm.words import WordMemo, slices
 
 N_BEST = 4
+# Characters encoded together: the more, the larger the batches of new words.
+ENCODED_CHARS = 1 << 20
 ENCODED = (
     "ids array<int>, score double, alternatives array<struct<score:double,changes:array<struct<place:int,length:int,ids:array<int>>>>>, "
     "restored boolean"
@@ -210,7 +212,7 @@ def split_words(text: str) -> list[str]:
 class CutMemo(WordMemo):
     """Remembers the best cuts of words, their identifiers in one array."""
 
-    def __init__(self, segmenter: Segmenter, limit: int = 100_000):
+    def __init__(self, segmenter: Segmenter, limit: int = 250_000):
         super().__init__(self._cut, limit)
         self.segmenter, self.flat, self.used = segmenter, np.empty(0, np.int32), 0
 
@@ -266,7 +268,7 @@ def encode(text: Column | str, vocabulary: Vocabulary, n_best: int = N_BEST) ->
         segmenter = Segmenter(vocabulary)
         memo = CutMemo(segmenter)
         for texts in batches:
-            for part in slices(text.as_py() for text in texts):
+            for part in slices((text.as_py() for text in texts), ENCODED_CHARS):
                 split = list(map(split_words, part))
                 memo.learn(split)
                 ids, scores, others, restored = [np.empty(0, np.int32)], [], [], []
