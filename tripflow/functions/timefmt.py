@@ -82,6 +82,11 @@ def elapsed_minutes(start: Column | str, end: Column | str) -> Column:
     return _whole(_micros_between(_col(start), _col(end)), 60_000_000).cast("long")
 
 
+def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds elapsed from ``start`` to ``end``, truncated toward zero."""
+    return _whole(_micros_between(_col(start), _col(end)), 1_000_000).cast("long")
+
+
 def minute_boundaries(start: Column | str, end: Column | str) -> Column:
     """Minute boundaries crossed between two times: the difference of the two
     times truncated to the minute (00:00:50 to 00:01:10 gives 1)."""

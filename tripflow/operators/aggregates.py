@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -43,6 +43,22 @@ def conditional_share(df: DataFrame, predicate: Column, alias: str = "share") ->
     return df.agg((hit / F.count(F.lit(1)).cast("double")).alias(alias))
 
 
+def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int],
+                    rows: str = "rows") -> DataFrame:
+    """Rows and exact quantiles of ``value`` per combination of ``keys``.
+
+    A quantile is the least value that at least that per cent of the group's
+    rows do not exceed. Rows are counted per value first, so a hot group
+    brings its distinct values to one task, not its rows. NULL values are not
+    counted.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    group = Window.partitionBy(*keys)
+    placed = counts.withColumns({"_up_to": F.sum("_n").over(group.orderBy(value)), "_all": F.sum("_n").over(group)})
+    return placed.groupBy(*keys).agg(F.sum("_n").alias(rows), *[
+        F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * percent, F.col(value))).alias(name) for name, percent in percents.items()])
+
+
 def time_span(df: DataFrame, ts: Column | str, first: str = "first", last: str = "last") -> DataFrame:
     """Earliest and latest value of ``ts``."""
     col = F.col(ts) if isinstance(ts, str) else ts

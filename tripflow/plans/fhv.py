@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.timefmt import parse_int_strict, parse_wall_time_strict
+from tripflow.functions.timefmt import elapsed_seconds, month_start, parse_int_strict, parse_wall_time_strict
+from tripflow.operators.aggregates import group_quantiles
 from tripflow.operators.checks import check_not_null, enforce, run_checks
+from tripflow.operators.joins import join_both_zones
 from tripflow.sinks.writers import register_view
-from tripflow.tables import FHV, read_table
+from tripflow.tables import FHV, ZONES, read_table
 from tripflow.workspace import new_table_name
 
 
@@ -60,6 +62,18 @@ def fhv_missing_fields(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fhv_borough_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and the median and 90th-percentile travel time in seconds per
+    pickup borough, drop-off borough (NULL where unknown) and pickup month.
+    Trips without either time, or that end before they begin, are left out."""
+    trips = stage_fhv_frame(read_table(spark, root, FHV)).where("dropoff_datetime >= pickup_datetime")
+    named = join_both_zones(trips, read_table(spark, root, ZONES), "pickup_location_id", "dropoff_location_id", "left", ["Borough"])
+    timed = named.select("pickup_borough", "dropoff_borough", month_start("pickup_datetime").alias("pickup_month"),
+                         elapsed_seconds("pickup_datetime", "dropoff_datetime").alias("seconds"))
+    return group_quantiles(timed, ["pickup_borough", "dropoff_borough", "pickup_month"], "seconds",
+                           {"median_seconds": 50, "p90_seconds": 90}, rows="trips")
+
+
 STAGE_FHV_SQL = """
 SELECT dispatching_base_num, CAST(pickup_datetime AS TIMESTAMP) AS pickup_datetime,
        CAST(dropoff_datetime AS TIMESTAMP) AS dropoff_datetime,
@@ -80,3 +94,22 @@ SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE dispatching_base_nu
        count(*) FILTER (WHERE dropoff_datetime IS NULL) AS null_dropoff_time
 FROM fhv_trips GROUP BY source_file
 """
+
+FHV_BOROUGH_TRAVEL_TIMES_SQL = f"""
+SELECT pickup_borough, dropoff_borough, pickup_month, count(*) AS trips,
+       min(seconds) FILTER (WHERE 2 * place >= size) AS median_seconds,
+       min(seconds) FILTER (WHERE 10 * place >= 9 * size) AS p90_seconds
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY pickup_borough, dropoff_borough, pickup_month ORDER BY seconds) AS place,
+         count(*) OVER (PARTITION BY pickup_borough, dropoff_borough, pickup_month) AS size
+  FROM (
+    SELECT p.Borough AS pickup_borough, d.Borough AS dropoff_borough,
+           CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+           date_diff('second', pickup_datetime, dropoff_datetime) AS seconds
+    FROM ({STAGE_FHV_SQL}) s
+    LEFT JOIN taxi_zones p ON p.LocationID = pickup_location_id
+    LEFT JOIN taxi_zones d ON d.LocationID = dropoff_location_id
+    WHERE dropoff_datetime >= pickup_datetime
+  ) t
+) r GROUP BY ALL
+"""

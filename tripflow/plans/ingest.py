@@ -3,7 +3,7 @@ trip table, loaded month by month and idempotently."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,10 +48,13 @@ def conform(raw: DataFrame, service: str) -> DataFrame:
 
 
 def canonical_trips(spark: SparkSession, root: str, services: Sequence[str] = DEFAULT_SERVICES,
-                    months: Sequence[str] | None = None) -> DataFrame:
+                    months: Sequence[str] | None = None,
+                    pick: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Canonical rows of the chosen services and months (all months if none
-    are given), repeats kept."""
-    frames = [conform(scan_monthly_files(spark, root, s, months), s) for s in services]
+    are given), repeats kept. ``pick`` chooses among the delivered rows, by
+    their file or the time it was fetched."""
+    pick = pick or (lambda delivered: delivered)
+    frames = [conform(pick(scan_monthly_files(spark, root, s, months)), s) for s in services]
     u = union_services(frames)
     return u.select(*[F.col(c) if c in u.columns else F.lit(None).cast("double").alias(c)
                       for c in CANONICAL_COLUMNS])

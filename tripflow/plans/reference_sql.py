@@ -6,27 +6,42 @@ the results with the Spark jobs; the per-query statements next to each job
 build on them.
 """
 
-# Canonical rows of yellow and green trips (every month, repeats kept).
-CANONICAL_TRIPS_SQL = """
+# Canonical rows of yellow and green trips with the file each came from (every
+# month, repeats kept).
+DELIVERED_TRIPS_SQL = """
 SELECT CAST(VendorID AS BIGINT) AS vendor_id, CAST(RatecodeID AS BIGINT) AS rate_code_id,
        CAST(PULocationID AS BIGINT) AS pickup_location_id, CAST(DOLocationID AS BIGINT) AS dropoff_location_id,
        tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
        store_and_fwd_flag, CAST(passenger_count AS BIGINT) AS passenger_count, trip_distance,
        fare_amount, extra, mta_tax, tip_amount, tolls_amount, CAST(NULL AS DOUBLE) AS ehail_fee,
        improvement_surcharge, total_amount, CAST(payment_type AS BIGINT) AS payment_type,
-       'yellow' AS taxi_type, fetched_at AS extracted_at
+       'yellow' AS taxi_type, fetched_at AS extracted_at, source_file
 FROM yellow_trips
 UNION ALL
 SELECT CAST(VendorID AS BIGINT), CAST(RatecodeID AS BIGINT), CAST(PULocationID AS BIGINT),
        CAST(DOLocationID AS BIGINT), lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag,
        CAST(passenger_count AS BIGINT), trip_distance, fare_amount, extra, mta_tax, tip_amount,
        tolls_amount, ehail_fee, improvement_surcharge, total_amount, CAST(payment_type AS BIGINT),
-       'green', fetched_at
+       'green', fetched_at, source_file
 FROM green_trips
 """
 
-# Newest copy per trip key within the default run interval, usable rows only.
-_NEWEST_USABLE_SQL = f"""
+CANONICAL_TRIPS_SQL = f"SELECT * EXCLUDE (source_file) FROM ({DELIVERED_TRIPS_SQL}) d"
+
+# The canonical rows that came when their file was fetched for the first time.
+FIRST_FETCHES_SQL = f"""
+SELECT * EXCLUDE (source_file) FROM ({DELIVERED_TRIPS_SQL}) d
+QUALIFY extracted_at = min(extracted_at) OVER (PARTITION BY source_file)
+"""
+
+# The default run interval.
+START, END = "2024-01-01 00:00:00", "2024-07-01 00:00:00"
+
+
+def newest_usable_sql(trips: str, start: str, end: str) -> str:
+    """Newest copy per trip key of the statement ``trips`` within
+    ``[start, end)``, usable rows only."""
+    return f"""
 SELECT * FROM (
   SELECT *, row_number() OVER (
       PARTITION BY vendor_id, pickup_datetime, pickup_location_id
@@ -37,14 +52,16 @@ SELECT * FROM (
                rate_code_id DESC NULLS LAST, extra DESC NULLS LAST, mta_tax DESC NULLS LAST,
                tolls_amount DESC NULLS LAST, improvement_surcharge DESC NULLS LAST, ehail_fee DESC NULLS LAST,
                store_and_fwd_flag DESC NULLS LAST) AS rn
-  FROM ({CANONICAL_TRIPS_SQL}) c
-  WHERE pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00' AND pickup_datetime < TIMESTAMP '2024-07-01 00:00:00'
+  FROM ({trips}) c
+  WHERE pickup_datetime >= TIMESTAMP '{start}' AND pickup_datetime < TIMESTAMP '{end}'
 ) r
 WHERE rn = 1 AND vendor_id IS NOT NULL AND NOT coalesce(total_amount < 0, false)
 """
 
-# Staged trips of the default interval 2024-01-01 to 2024-07-01.
-STAGED_TRIPS_SQL = f"""
+
+def staged_sql(trips: str, start: str = START, end: str = END) -> str:
+    """Staged trips of ``[start, end)`` among the rows of ``trips``."""
+    return f"""
 SELECT md5(CAST(vendor_id AS VARCHAR) || strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S')
            || CAST(pickup_location_id AS VARCHAR)) AS trip_id,
        vendor_id, pickup_datetime, dropoff_datetime,
@@ -53,10 +70,13 @@ SELECT md5(CAST(vendor_id AS VARCHAR) || strftime(pickup_datetime, '%Y-%m-%d %H:
        dropoff_location_id, n.payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
        improvement_surcharge, CAST(total_amount AS DECIMAL(38, 9)) AS total_amount, taxi_type,
        p.payment_type_name AS payment_type_description
-FROM ({_NEWEST_USABLE_SQL}) n
+FROM ({newest_usable_sql(trips, start, end)}) n
 LEFT JOIN payment_types p ON n.payment_type = p.payment_type_id
 """
 
+
+STAGED_TRIPS_SQL = staged_sql(CANONICAL_TRIPS_SQL)
+
 # The alternative staging of the same interval.
 STAGED_TRIPS_ALT_SQL = f"""
 SELECT md5(coalesce(CAST(vendor_id AS VARCHAR), '') || coalesce(strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S'), '')
@@ -67,6 +87,6 @@ SELECT md5(coalesce(CAST(vendor_id AS VARCHAR), '') || coalesce(strftime(pickup_
        dropoff_location_id, n.payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
        improvement_surcharge, total_amount, taxi_type,
        p.payment_type_name AS payment_type_description
-FROM ({_NEWEST_USABLE_SQL}) n
+FROM ({newest_usable_sql(CANONICAL_TRIPS_SQL, START, END)}) n
 LEFT JOIN payment_types p ON n.payment_type = p.payment_type_id
 """

@@ -6,6 +6,8 @@ strategy is expressed with joins and partition overwrites:
 * insert-only merge: anti-join the batch against the target's keys, append;
 * delete-insert: the batch replaces whole partitions of the target
   (dynamic partition overwrite touches only partitions the batch writes);
+* replace matching rows: the rows whose keys come again give way to the batch,
+  and only the partitions that hold such keys are rewritten;
 * replace an interval: the partitions of ``[start, end)`` are rewritten with
   the new rows, and a partition left with no new rows is emptied.
 
@@ -17,6 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, time, timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +73,46 @@ def delete_insert(batch: DataFrame, target_path: str, partition_by: Sequence[str
     )
 
 
+def _empty_partitions(like: DataFrame, target_path: str, part_col: str, values) -> None:
+    """Leave partitions without rows. Their values are dates, numbers or plain
+    text."""
+    empty = like.limit(0).drop(part_col)
+    for v in values:
+        empty.write.mode("overwrite").parquet(f"{target_path}/{part_col}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}")
+
+
+def _values(df: DataFrame, col: str) -> set:
+    return {r[0] for r in df.select(col).distinct().collect()}
+
+
+def replace_matching(batch: DataFrame, target_path: str, keys: Sequence[str], part_col: str,
+                     part_follows_keys: bool = False) -> None:
+    """Remove the target's rows whose ``keys`` occur in the batch (NULL equals
+    NULL), then add all rows of the batch, repeated ones too.
+
+    The target is partitioned by ``part_col``. Its key columns are read to
+    find the partitions to rewrite, unless equal keys always lie in equal
+    partitions (``part_follows_keys``): then only the batch's own partitions
+    are read. Only partition values reach the driver.
+    """
+    target = read_if_exists(batch.sparkSession, target_path, batch.schema)
+    if target is None:
+        delete_insert(batch, target_path, [part_col])
+        return
+    again = batch.select(*[F.col(k).alias(f"_again_{k}") for k in keys]).distinct()
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_again_{k}")) for k in keys])
+    written = _values(batch, part_col)
+    elsewhere = set() if part_follows_keys else _values(target.join(again, same, "left_semi"), part_col) - written
+
+    def kept(parts: set) -> DataFrame:
+        inside = F.col(part_col).isin([F.lit(v) for v in parts if v is not None])
+        return target.where(inside | F.col(part_col).isNull() if None in parts else inside).join(again, same, "left_anti")
+
+    emptied = elsewhere - _values(kept(elsewhere), part_col) if elsewhere else set()
+    delete_insert(kept(written | elsewhere).unionByName(batch), target_path, [part_col])
+    _empty_partitions(batch, target_path, part_col, emptied)
+
+
 def as_moment(v) -> datetime:
     """``v``, a moment, a day or the text of one, as a datetime."""
     if isinstance(v, str):
@@ -108,7 +152,4 @@ def replace_time_interval(new_rows: DataFrame, target_path: str, part_col: str,
             written = {r[0] for r in rows.select(part_col).distinct().collect()}
             stale = sorted(existing - written)
     delete_insert(rows, target_path, [part_col])
-    if stale:
-        empty = rows.limit(0).drop(part_col)
-        for d in stale:
-            empty.write.mode("overwrite").parquet(f"{target_path}/{part_col}={d.isoformat()}")
+    _empty_partitions(rows, target_path, part_col, stale)

@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 import pyarrow as pa
 import pyarrow.dataset as ds
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -79,6 +79,12 @@ class LandedTopic(DataSource):
         return LandedTopicReader(self.options)
 
 
+def offset_at(instant: datetime) -> Column:
+    """Aggregate over a partition's messages: the first offset appended at or
+    after ``instant`` (UTC), NULL if there is none."""
+    return F.min(F.when(F.col("timestamp") >= F.timestamp_seconds(F.lit(instant.replace(tzinfo=timezone.utc).timestamp())), F.col("offset")))
+
+
 def planned_offsets(spark: SparkSession, checkpoint: str) -> dict[str, int]:
     """The position that a stream's checkpoint holds; empty for a new stream."""
     try:
@@ -91,25 +97,27 @@ def planned_offsets(spark: SparkSession, checkpoint: str) -> dict[str, int]:
 
 
 def read_landed_stream(spark: SparkSession, path: str, topic: str, checkpoint: str,
-                       start: datetime | None = None, steps: int = 8) -> DataFrame:
+                       start: datetime | None = None, steps: int = 8, until: datetime | None = None) -> DataFrame:
     """Stream ``topic`` from the landed files at ``path`` up to the end they
     have now, in about ``steps`` micro-batches that advance all partitions
     together.
 
     A new stream begins at the first offset of every partition or, with
     ``start`` (UTC), at the first message appended at or after it; a partition
-    without such a message is left out until it has one. A stream whose
+    without such a message is left out until it has one. With ``until`` (UTC)
+    it ends before the first message appended at or after it. A stream whose
     ``checkpoint`` exists goes on where it stopped. The files must be readable
     by Arrow, which knows local paths and the usual object stores. Run it with
     ``run_in_steps``: a run that takes everything at once has one micro-batch.
     """
     messages = read_topic(spark, path, topic)
-    begun = F.lit(True) if start is None else F.col("timestamp") >= F.timestamp_seconds(F.lit(start.replace(tzinfo=timezone.utc).timestamp()))
-    bounds = messages.groupBy("partition").agg(F.min(F.when(begun, F.col("offset"))).alias("first"), F.max("offset").alias("last"))
+    first_offset = F.min("offset") if start is None else offset_at(start)
+    end_offset = F.max("offset") + 1 if until is None else F.coalesce(offset_at(until), F.max("offset") + 1)
+    bounds = messages.groupBy("partition").agg(first_offset.alias("first"), end_offset.alias("end"))
     rows = bounds.where("first is not null").collect()
     known = planned_offsets(spark, checkpoint)
     first = {str(r["partition"]): r["first"] for r in rows}
-    end = {str(r["partition"]): r["last"] + 1 for r in rows}
+    end = {str(r["partition"]): r["end"] for r in rows}
     planned = {p: known.get(p, first[p]) for p in end}
     spark.dataSource.register(LandedTopic)
     return spark.readStream.format("landed_topic").options(

@@ -30,22 +30,18 @@ SELECT * FROM (
 ) d WHERE pickup_datetime IS NOT NULL
 """
 
-# Decodable ride messages as typed rows.
-RIDES_DECODED_SQL = f"""
-SELECT PULocationID, DOLocationID, trip_distance, total_amount, pickup_datetime FROM (
-  SELECT {_INT.format(f='PULocationID')} AS PULocationID, {_INT.format(f='DOLocationID')} AS DOLocationID,
+# Decodable ride messages as typed rows, with their places in the topic.
+RIDES_WITH_OFFSETS_SQL = f"""
+SELECT * FROM (
+  SELECT "partition", "offset", {_INT.format(f='PULocationID')} AS PULocationID, {_INT.format(f='DOLocationID')} AS DOLocationID,
          {_DBL.format(f='trip_distance')} AS trip_distance, {_DBL.format(f='total_amount')} AS total_amount,
          make_timestamp(CAST(floor({_DBL.format(f='tpep_pickup_datetime')}) AS BIGINT) * 1000) AS pickup_datetime
   FROM ({_OBJECTS.format(topic='rides')}) m
 ) d WHERE pickup_datetime IS NOT NULL
 """
 
-_RIDES_WITH_COORDS = f"""
-SELECT "partition", "offset", pickup_datetime FROM (
-  SELECT "partition", "offset",
-         make_timestamp(CAST(floor({_DBL.format(f='tpep_pickup_datetime')}) AS BIGINT) * 1000) AS pickup_datetime
-  FROM ({_OBJECTS.format(topic='rides')}) m
-) d WHERE pickup_datetime IS NOT NULL
+RIDES_DECODED_SQL = f"""
+SELECT PULocationID, DOLocationID, trip_distance, total_amount, pickup_datetime FROM ({RIDES_WITH_OFFSETS_SQL}) r
 """
 
 DECODE_FROM_TIMESTAMP_SQL = f"""
@@ -134,7 +130,7 @@ ORDER BY trip_count DESC, window_start ASC, PULocationID ASC NULLS LAST LIMIT 1
 
 STREAM_LATENESS_PROFILE_SQL = f"""
 WITH e AS (SELECT 'green-trips' AS topic, "partition", "offset", pickup_datetime FROM ({GREEN_DECODED_SQL}) g
-           UNION ALL SELECT 'rides', "partition", "offset", pickup_datetime FROM ({_RIDES_WITH_COORDS}) r),
+           UNION ALL SELECT 'rides', "partition", "offset", pickup_datetime FROM ({RIDES_WITH_OFFSETS_SQL}) r),
 l AS (SELECT topic, "partition",
              greatest(coalesce(epoch_us(max(pickup_datetime) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_us(pickup_datetime), 0), 0)
