@@ -14,6 +14,7 @@ from tripflow.llm.mixing import mix, mix_by_weight, route, shared_targets
 from tripflow.llm.near_text import near_copies
 from tripflow.llm.near_vectors import near_vectors
 from tripflow.llm.shingles import alike, shingles
+from tripflow.llm.small_world import SmallWorld
 from tripflow.llm.url_filter import judge_pages
 
 
@@ -82,6 +83,24 @@ def test_rare_links_between_many_vectors_are_found(spark):
     assert got == {(i, 5940 + i) for i in range(60)}
 
 
+def test_graph_search_equals_full_comparison():
+    rnd = np.random.default_rng(3)
+    spread = rnd.normal(size=(1500, 24))
+    crowd = spread[0] + rnd.normal(size=(700, 24)) * 0.1  # more near copies than the widest beam holds
+    scaled = np.tile(spread[1], (300, 1))  # equal once scaled
+    for vectors in (spread, np.r_[spread, crowd, scaled], crowd, spread[:1], spread[:2], rnd.normal(size=(50, 1))):
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        asked = units + rnd.normal(size=units.shape) * 0.03
+        asked /= np.linalg.norm(asked, axis=1, keepdims=True)
+        rows, nodes = SmallWorld(units, 0.93).near(asked)
+        found, want = set(zip(rows.tolist(), nodes.tolist())), set(zip(*(x.tolist() for x in np.nonzero(asked @ units.T >= 0.93))))
+        assert len(found) == len(rows) and found <= want and len(found) >= 0.99 * len(want)
+
+
+def test_near_vectors_of_an_empty_table(spark):
+    assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int, links int")).count() == 0
+
+
 def test_url_rules_with_a_cascade_of_several_levels(spark):
     urls = [(i, f"https://A{i}.b{i % 9}.Example.{'com' if i % 2 else 'net'}/{'en' if i % 3 else 'de'}/{i}?q=/x/") for i in range(400)]
     urls += [(900, None), (901, "no address"), (902, "http://net"), (903, "http://x.net/"), (904, "a://b.net#/en/"), (905, "")]

@@ -1,10 +1,10 @@
 """Links embeddings of one label that point the same way.
 
 Equal vectors become one. The rest of each label is dealt to shards of
-bounded size, and every shard is compared in full with every shard of its
-label, so no link is missed. At this shard size a matrix product takes less
-time than searching an index. Tasks return a count and one link per vector,
-never all pairs.
+bounded size, each with a navigable small-world graph, and every graph is
+searched for the vectors of every shard of its label. A graph searches with
+the beam that passed its recall audit, and links are verified in double
+precision. Tasks return a count and one link per vector, never all pairs.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import components
+from tripflow.llm.small_world import SmallWorld
 from tripflow.llm.storage import read, stored
 
 LEAST_COSINE = 0.93
 SHARD_ROWS = 4096
-# Vectors compared with a shard at a time, which bounds the pairs in memory.
+# Vectors searched for at a time, which bounds the pairs in memory.
 BLOCK_ROWS = 512
 
 
@@ -32,12 +33,13 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _pack(shard: pd.DataFrame) -> pd.DataFrame:
-    """One shard, as a row that holds it."""
+def _build(shard: pd.DataFrame) -> pd.DataFrame:
+    """The graph of one shard, as a row that holds it."""
+    shard = shard.sort_values("vec_id")
     vectors = np.stack(shard["embedding"].to_numpy()).astype(np.float64)
     first = shard.iloc[0]
-    data = pickle.dumps((shard["vec_id"].to_numpy(), shard["copies"].to_numpy(), _units(vectors)))
-    return pd.DataFrame({"label": [first["label"]], "width": [first["width"]], "shard": [first["shard"]], "packed": [data]})
+    data = pickle.dumps((shard["vec_id"].to_numpy(), shard["copies"].to_numpy(), SmallWorld(_units(vectors), LEAST_COSINE).parts()))
+    return pd.DataFrame({"label": [first["label"]], "width": [first["width"]], "shard": [first["shard"]], "graph": [data]})
 
 
 def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -54,21 +56,23 @@ def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for one, other in zip(batch["packed"], batch["other"]):
-            ids, copies, units = pickle.loads(one)
-            same, rows, others, start = one == other, len(ids), units, 0
+        for one, other in zip(batch["graph"], batch["other"]):
+            ids, copies, parts = pickle.loads(one)
+            graph = SmallWorld.of_parts(parts)
+            same, asked, start = one == other, graph.units, 0
             if not same:
+                start = len(ids)
                 more, more_copies, others = pickle.loads(other)
-                ids, copies, start = np.r_[ids, more], np.r_[copies, more_copies], rows
+                ids, copies, asked = np.r_[ids, more], np.r_[copies, more_copies], others["units"]
             order = np.argsort(ids)  # roots are least by identifier
             place = np.argsort(order)
             every = np.arange(len(ids))
             root, links = every, np.zeros(len(ids))
-            for i in range(0, rows, BLOCK_ROWS):
-                a, b = np.nonzero(units[i : i + BLOCK_ROWS] @ others.T >= LEAST_COSINE)
-                a, b = a + i, b + start
+            for i in range(0, len(asked), BLOCK_ROWS):
+                b, a = graph.near(asked[i : i + BLOCK_ROWS])
+                b = b + i + start
                 if same:
                     a, b = a[a < b], b[a < b]
                 if len(a):
@@ -99,11 +103,11 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     shards = whole.groupBy("label", "width").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
     dealt = whole.join(shards, ["label", "width"]).select(
         F.col("label").cast("string").alias("label"), "width", F.pmod(F.xxhash64("first_id"), "shards").alias("shard"), F.col("first_id").alias("vec_id"), "copies", "embedding")
-    packed = stored(dealt.groupBy("label", "width", "shard").applyInPandas(_pack, "label string, width int, shard long, packed binary"), "shards")
-    others = packed.select("label", "width", F.col("shard").alias("other_shard"), F.col("packed").alias("other"))
-    tasks = packed.join(others, ["label", "width"]).where("shard <= other_shard")
-    tasks = tasks.repartition("label", "width", "shard", "other_shard").select("packed", "other")
-    found = stored(tasks.mapInPandas(_compare, "vec_id long, links long, root long"), "vector-links")
+    graphs = stored(dealt.groupBy("label", "width", "shard").applyInPandas(_build, "label string, width int, shard long, graph binary"), "graphs")
+    others = graphs.select("label", "width", F.col("shard").alias("other_shard"), F.col("graph").alias("other"))
+    tasks = graphs.join(others, ["label", "width"]).where("shard <= other_shard")
+    tasks = tasks.repartition("label", "width", "shard", "other_shard").select("graph", "other")
+    found = stored(tasks.mapInPandas(_search, "vec_id long, links long, root long"), "vector-links")
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     known = whole.select(F.col("key"), "label", "embedding", "copies", F.col("first_id").alias("vec_id")).join(links, "vec_id", "left").join(
         components(found.select("vec_id", "root")).withColumnRenamed("id", "vec_id"), "vec_id", "left")
