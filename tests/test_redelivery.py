@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import GREEN_DDL, PAYMENTS_DDL, TOPIC_DDL, YELLOW_DDL, green_row, new_root, table, yellow_row
 from tripflow.operators.aggregates import group_quantiles
-from tripflow.plans import redelivery
+from tripflow.plans import profiling, redelivery
 from tripflow.plans.ingest import ingest_months
 from tripflow.sinks.incremental import replace_matching
 from tripflow.streaming import outage
@@ -100,3 +100,22 @@ def test_a_gap_between_streams_is_filled_once(spark):
         got = spark.read.parquet(f"{base}/rides").select("partition", "offset", "loaded_by").collect()
         assert sorted(map(tuple, got)) == [(0, 0, "live"), (0, 1, "backfill"), (0, 2, "backfill"), (0, 4, "live"), (0, 5, "live"), (1, 0, "live"), (2, 7, "live")]
         assert [r["offset"] for r in spark.read.parquet(f"{base}/quarantine").collect()] == [3]
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins as on tables too large to be sent to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_changes_are_counted_without_dealing_trips_out_by_file(spark, root, no_small_tables):
+    changes = profiling.redelivery_changes(spark, root)
+    assert "SortMergeJoin" not in plan_of(changes)
+    assert {tuple(r)[1:] for r in changes.where("service = 'yellow'").collect()} == {
+        ("yellow_tripdata_2024-01.parquet", 4, 2, 2), ("yellow_tripdata_2024-02.parquet", 2, 0, 0)}

@@ -73,7 +73,8 @@ def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
     df = _trip_files(spark, root, ["source_file", "fetched_at", "VendorID", "PULocationID", "DOLocationID",
                                    "total_amount"])
     first = df.groupBy("service", "source_file").agg(F.min("fetched_at").alias("_first"))
-    tagged = df.join(first, ["service", "source_file"]).withColumn("_is_first", F.col("fetched_at") == F.col("_first"))
+    # one row a file: sent to every task, as files are too few to deal the trips out by
+    tagged = df.join(F.broadcast(first), ["service", "source_file"]).withColumn("_is_first", F.col("fetched_at") == F.col("_first"))
     per_trip = tagged.groupBy("service", "source_file", *_TRIP_FIELDS).agg(
         F.count_if("_is_first").alias("_firsts"), F.count_if(~F.col("_is_first")).alias("_laters"))
     return per_trip.groupBy("service", "source_file").agg(
