@@ -119,3 +119,9 @@ def test_changes_are_counted_without_dealing_trips_out_by_file(spark, root, no_s
     assert "SortMergeJoin" not in plan_of(changes)
     assert {tuple(r)[1:] for r in changes.where("service = 'yellow'").collect()} == {
         ("yellow_tripdata_2024-01.parquet", 4, 2, 2), ("yellow_tripdata_2024-02.parquet", 2, 0, 0)}
+
+
+def test_first_fetches_are_found_without_dealing_trips_out_by_file(spark, root, no_small_tables):
+    firsts = redelivery.first_fetches(spark.read.parquet(f"{root}/yellow_trips.parquet"))
+    assert "SortMergeJoin" not in plan_of(firsts)
+    assert firsts.count() == 6

@@ -22,9 +22,13 @@ from tripflow.workspace import new_run_dir
 
 
 def first_fetches(delivered: DataFrame) -> DataFrame:
-    """The rows that came when their file was fetched for the first time."""
+    """The rows that came when their file was fetched for the first time.
+
+    The first times, one a file, are sent to every task: dealt out by file,
+    all trips of a month would meet in one.
+    """
     firsts = delivered.groupBy("source_file").agg(F.min("fetched_at").alias("fetched_at"))
-    return delivered.join(firsts, ["source_file", "fetched_at"], "left_semi")
+    return delivered.join(F.broadcast(firsts), ["source_file", "fetched_at"], "left_semi")
 
 
 def monthly_load_losses(spark: SparkSession, root: str, first_month: str = DEFAULT_MONTHS[0],
