@@ -125,3 +125,16 @@ def test_first_fetches_are_found_without_dealing_trips_out_by_file(spark, root,
     firsts = redelivery.first_fetches(spark.read.parquet(f"{root}/yellow_trips.parquet"))
     assert "SortMergeJoin" not in plan_of(firsts)
     assert firsts.count() == 6
+
+
+def test_replaced_rows_move_once(spark):
+    target, ddl = f"{new_root()}/t", "k int, v string, at timestamp_ntz, day date"
+    row = lambda k, v, day: (k, v, day and datetime(2024, 1, day, 9), day and datetime(2024, 1, day).date())
+    replace = lambda rows: replace_matching(spark.createDataFrame(rows, ddl), target, ["k", "at"], "day", part_follows="at")
+    replace([row(1, "a", 1), row(1, "a", 1), row(2, "b", 1), row(None, "c", 2), row(3, "d", None), row(4, "e", 3)])
+    before = {f for f in spark.read.parquet(target).where("day = '2024-01-03'").inputFiles() if "day=2024-01-03" in f}
+    replace([row(1, "new", 1), row(None, "new", 2), row(None, "new", 2), row(3, "new", None)])
+    stored = spark.read.schema(ddl).parquet(target)
+    assert sorted([(r["k"], r["v"]) for r in stored.collect()], key=str) == sorted(
+        [(1, "new"), (2, "b"), (None, "new"), (None, "new"), (3, "new"), (4, "e")], key=str)
+    assert before <= set(stored.inputFiles())

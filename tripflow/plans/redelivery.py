@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.money import exact_sum
-from tripflow.functions.timefmt import format_timestamp, month_start, wall_literal
-from tripflow.plans.ingest import DEFAULT_MONTHS, DEFAULT_SERVICES, MONTH_PARTITION, canonical_trips, read_ingestion
+from tripflow.functions.timefmt import month_start, wall_literal
+from tripflow.plans.ingest import DEFAULT_MONTHS, DEFAULT_SERVICES, canonical_trips, read_ingestion
 from tripflow.plans.reference_sql import CANONICAL_TRIPS_SQL, DELIVERED_TRIPS_SQL, END, FIRST_FETCHES_SQL, START, STAGED_TRIPS_SQL, staged_sql
-from tripflow.plans.staging import DEFAULT_END, DEFAULT_START, TRIP_KEY, load_staging, read_staging, stage
+from tripflow.plans.staging import DEFAULT_END, DEFAULT_START, DAY_PARTITION, TRIP_KEY, load_staging, read_staging, stage
 from tripflow.sinks.incremental import replace_matching
 from tripflow.sinks.versioned import VersionedTable
 from tripflow.sources.monthly import file_month, months_between_labels, scan_monthly_files
@@ -107,12 +107,13 @@ def restage_interval(spark: SparkSession, root: str, start: datetime = datetime(
 def load_delivery(spark: SparkSession, root: str, target: str, service: str, source_file: str, fetched_micros: int):
     """Load one delivery (a file as fetched at one time) into the canonical
     table at ``target``: trips it delivers again are replaced, all others
-    stay. Returns the stored schema."""
+    stay. The table is partitioned by service and pickup day, so that a few
+    late trips of another month rewrite their days only. Returns the stored
+    schema."""
     own = (F.col("source_file") == source_file) & (F.col("fetched_at") == F.timestamp_micros(F.lit(fetched_micros)))
     rows = canonical_trips(spark, root, [service], pick=lambda delivered: delivered.where(own))
-    rows = rows.withColumn(MONTH_PARTITION, format_timestamp("pickup_datetime", "yyyy-MM"))
-    # the month follows from the pickup time, which is part of the key
-    replace_matching(rows, target, ["taxi_type", *TRIP_KEY], MONTH_PARTITION, part_follows_keys=True)
+    rows = rows.withColumn(DAY_PARTITION, F.to_date("pickup_datetime"))
+    replace_matching(rows, f"{target}/service={service}", TRIP_KEY, DAY_PARTITION, part_follows="pickup_datetime")
     return rows.schema
 
 
