@@ -13,7 +13,7 @@ from tripflow.functions.money import exact_sum
 from tripflow.functions.timefmt import month_start, wall_literal
 from tripflow.plans.ingest import DEFAULT_MONTHS, DEFAULT_SERVICES, canonical_trips, read_ingestion
 from tripflow.plans.reference_sql import CANONICAL_TRIPS_SQL, DELIVERED_TRIPS_SQL, END, FIRST_FETCHES_SQL, START, STAGED_TRIPS_SQL, staged_sql
-from tripflow.plans.staging import DEFAULT_END, DEFAULT_START, DAY_PARTITION, TRIP_KEY, load_staging, read_staging, stage
+from tripflow.plans.staging import DEFAULT_END, DEFAULT_START, DAY_PARTITION, TRIP_KEY, by_pickup_time, load_staging, read_staging, stage
 from tripflow.sinks.incremental import replace_matching
 from tripflow.sinks.versioned import VersionedTable
 from tripflow.sources.monthly import file_month, months_between_labels, scan_monthly_files
@@ -100,7 +100,7 @@ def restage_interval(spark: SparkSession, root: str, start: datetime = datetime(
     outside the interval stay as they were."""
     target, payments = new_run_dir(spark, "restaged"), read_table(spark, root, PAYMENTS)
     for pick, low, high in ((first_fetches, DEFAULT_START, DEFAULT_END), (None, start, end)):
-        schema = load_staging(stage(canonical_trips(spark, root, pick=pick), payments, low, high), target, low, high)
+        schema = load_staging(stage(by_pickup_time(canonical_trips(spark, root, pick=pick)), payments, low, high), target, low, high)
     return read_staging(spark, target, schema)
 
 
