@@ -11,6 +11,13 @@ from tripflow.plans import loads
 from tripflow.sinks.incremental import replace_time_interval
 
 
+def test_the_writer_of_a_csv_reads_stored_fields(spark):
+    rows = loads._for_one_task(spark.range(100, numPartitions=4).selectExpr("string(id) AS id"))
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.rdd.getNumPartitions() == 1
+    assert sorted(int(r["id"]) for r in rows.collect()) == list(range(100))
+
+
 def test_an_interval_is_replaced_without_a_second_copy(spark, monkeypatch):
     def refuse(*_, **__):
         raise AssertionError("rows were stored twice")

@@ -198,12 +198,20 @@ def _csv_text(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+def _for_one_task(df: DataFrame) -> DataFrame:
+    """``df``, computed in parallel, for one task to read. It is stored by
+    column, a fraction of the bytes that a shuffle of the rows would take."""
+    stored = new_run_dir(df.sparkSession, "csv_fields")
+    df.write.option("compression", "zstd").parquet(stored)
+    return df.sparkSession.read.schema(df.schema).parquet(stored).coalesce(1)
+
+
 def land_month_csv(df: DataFrame, folder: str) -> None:
     """Write one month as a single gzipped CSV file with a header. gzip
-    cannot be written in parallel, so the formatted rows are shuffled into
-    one writer (the formatting itself stays parallel)."""
+    cannot be written in parallel, so one task writes the formatted rows (the
+    formatting itself stays parallel)."""
     (
-        _csv_text(df).repartition(1)
+        _for_one_task(_csv_text(df))
         .write.mode("overwrite")
         .option("header", True)
         .option("compression", "gzip")
