@@ -32,3 +32,10 @@ def test_an_interval_is_replaced_without_a_second_copy(spark, monkeypatch):
     assert read() == [1, 4, 5]
     replace([], "2024-01-01", "2024-01-03")
     assert read() == [4]
+
+
+def test_only_rows_that_may_differ_are_compared_in_full(spark):
+    table = lambda rows: spark.createDataFrame(rows, "a int, b int")
+    one = table([(1, None), (2, 2), (2, 2), (None, None)])
+    assert compare._differing_groups(one, table([(2, 2), (None, None), (1, None), (2, 2)])) == []
+    assert compare.differing_rows(one, table([(None, 1), (2, 2), (None, None)])) == 3
